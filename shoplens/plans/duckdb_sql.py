@@ -342,6 +342,8 @@ FROM clicks"""
 PUBLISH_AD_CLICKS = "WITH" + _AD_CLICKS + """
 SELECT concat_ws(' ', event_millis, province, city, user_id, ad_id) AS value FROM clicks"""
 
+STREAM_AD_SOURCE = "SELECT kafka_partition, kafka_offset, ingest_time, value FROM ad_click_log"
+
 JDBC_READ_BLACKLIST = "SELECT DISTINCT user_id FROM ad_blacklist WHERE user_id IS NOT NULL"
 
 UPDATE_KV_FIELD = """
@@ -422,6 +424,11 @@ ORACLES = {
     "group_member_labels": GROUP_MEMBER_LABELS,
     "stream_parse_ad_clicks": STREAM_PARSE_AD_CLICKS,
     "stream_blacklist_filter": STREAM_BLACKLIST_FILTER,
+    "stream_output": STREAM_BLACKLIST_FILTER,
+    "ad_blacklist_stream_job": STREAM_BLACKLIST_FILTER,
+    "ad_daily_clicks_stream_job": AD_USER_DAILY_CLICKS,
+    "stream_ad_source": STREAM_AD_SOURCE,
+    "load_actions_job": NORMALIZE_ACTIONS,
     "ad_user_daily_clicks": AD_USER_DAILY_CLICKS,
     "convert_epoch_times": CONVERT_EPOCH_TIMES,
     "publish_ad_clicks": PUBLISH_AD_CLICKS,

@@ -16,6 +16,7 @@ PLAN_MODULES = [
     "shoplens.plans.ads",
     "shoplens.plans.pages",
     "shoplens.plans.jobs",
+    "shoplens.streaming.ad_stream",
 ]
 
 
