@@ -74,11 +74,26 @@ def user_daily_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
-def daily_reach_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per UTC date and ad (HyperLogLog++ sketches
-    merged across tasks)."""
+def daily_reach_sketches(clicks: DataFrame, lg_k: int = 14) -> DataFrame:
+    """A mergeable HyperLogLog sketch of the users per UTC date and ad.
+
+    Sketches start small and grow with the count, so the many small groups
+    stay cheap; day sketches can later be unioned into longer periods with
+    ``hll_union_agg``.
+    """
     return clicks.groupBy(F.to_date("event_time").alias("date"), "ad_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_approx")
+        F.hll_sketch_agg("user_id", lg_k).alias("users_sketch")
+    )
+
+
+def daily_reach_approx(clicks: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per UTC date and ad.
+
+    With ``lg_k`` 14 the relative standard error is about 0.8%, and small
+    counts are kept almost exactly.
+    """
+    return daily_reach_sketches(clicks, lg_k).select(
+        "date", "ad_id", F.hll_sketch_estimate("users_sketch").alias("users_approx")
     )
 
 

@@ -29,8 +29,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_bound(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet dataset and bind it by column name to ``schema``."""
-    return spark.read.parquet(path).to(schema)
+    """Read a Parquet dataset with the declared ``schema``.
+
+    The Parquet reader binds columns by name (and widens narrower integer
+    types), so no schema-inference pass over the files is needed.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
