@@ -62,8 +62,12 @@ def draw_key(seed: int, session_id: Column) -> Column:
     return F.xxhash64(F.lit(int(seed)), session_id)
 
 
-def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """Exactly ``quota`` sessions per start hour; all session columns kept."""
+def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int, margin: float = 10.0) -> DataFrame:
+    """Exactly ``quota`` sessions per start hour; all session columns kept.
+
+    ``margin`` sizes the candidate pool (``quota + margin * sqrt(quota) +
+    margin`` expected candidates per hour); it changes cost, never the result.
+    """
     checkpoint_root(sessions.sparkSession)
     q = quotas.where(F.col("quota") > 0).select(
         *_STRATUM, F.col("session_count").alias("_n"), "quota"
@@ -75,7 +79,7 @@ def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int) -> Data
         .checkpoint(eager=True)
     )
     share = F.least(
-        F.lit(1.0), (F.col("quota") + 10 * F.sqrt(F.col("quota")) + 10) / F.col("_n")
+        F.lit(1.0), (F.col("quota") + margin * F.sqrt(F.col("quota")) + margin) / F.col("_n")
     )
     below = F.col("_key").cast("double") < (share * 2 * _TWO_POW_63 - _TWO_POW_63)
     candidate = (share >= 1.0) | below
