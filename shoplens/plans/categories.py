@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import categories as cat
 from shoplens.operators import products as prod
 from shoplens.operators.ranking import global_rank
+from shoplens.operators.records import encode_category_counts
 from shoplens.plans.base import clean_actions, kept_sessions, task_or_default
 from shoplens.runtime import use_utc
 from shoplens.sources import tables
@@ -89,3 +90,9 @@ def product_full_counts(spark: SparkSession, data_dir: str, task=None) -> DataFr
     return prod.product_full_counts(actions, loaded).select(
         "product_id", "click_count", "order_count", "pay_count", "product_name", "product_status"
     )
+
+
+def category_count_records(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """The kept-session category counts exported as
+    ``categoryid=..|clickCount=..|orderCount=..|payCount=..`` records."""
+    return encode_category_counts(kept_category_counts(spark, data_dir, task))

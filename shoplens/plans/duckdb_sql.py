@@ -217,6 +217,12 @@ SELECT category_id, order_count FROM kept_counts WHERE order_count > 0"""
 CATEGORY_PAY_COUNTS = "WITH" + _COUNT_CHAIN + """
 SELECT category_id, pay_count FROM kept_counts WHERE pay_count > 0"""
 
+CATEGORY_COUNT_RECORDS = "WITH" + _COUNT_CHAIN + """
+SELECT category_id,
+       'categoryid=' || category_id || '|clickCount=' || click_count || '|orderCount=' || order_count
+       || '|payCount=' || pay_count AS record
+FROM kept_counts"""
+
 _RANKED = """
 ranked AS (
   SELECT CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank,
@@ -414,6 +420,7 @@ ORACLES = {
     "category_order_counts": CATEGORY_ORDER_COUNTS,
     "category_pay_counts": CATEGORY_PAY_COUNTS,
     "rank_categories": RANK_CATEGORIES,
+    "category_count_records": CATEGORY_COUNT_RECORDS,
     "top_ten_categories": TOP_TEN_CATEGORIES,
     "sessions_per_hour": SESSIONS_PER_HOUR,
     "hourly_sample_quota": HOURLY_SAMPLE_QUOTA,
