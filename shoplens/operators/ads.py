@@ -37,9 +37,13 @@ def parse_ad_clicks(messages: DataFrame) -> DataFrame:
 
 
 def parse_ad_clicks_with_millis(messages: DataFrame) -> DataFrame:
+    """Typed clicks that also keep the epoch milliseconds of the text."""
     parsed = with_fields(messages).where(F.col("_fields").isNotNull())
-    return parsed.select(*POSITION, F.col("_fields")["event_millis"].alias("event_millis"),
-                         *[F.col("_fields")[c].alias(c) for c in AD_CLICK_COLUMNS[2:]])
+    return parsed.select(
+        *POSITION,
+        F.col("_fields")["event_millis"].alias("event_millis"),
+        *[F.col("_fields")[c].alias(c) for c in AD_CLICK_COLUMNS[2:]],
+    )
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:

@@ -46,7 +46,14 @@ def sessions_per_hour(sessions: DataFrame) -> DataFrame:
 
 
 def hourly_quota(per_hour: DataFrame, budget: int) -> DataFrame:
-    """``quota = min(n, n * (budget div days) div day_total)`` per start hour."""
+    """``quota = min(n, n * (budget div days) div day_total)`` per start hour.
+
+    The per-hour table (one row per start hour) is checkpointed first, so the
+    day count and the quotas are computed from the same rows and the sessions
+    behind them are rolled up once.
+    """
+    checkpoint_root(per_hour.sparkSession)
+    per_hour = per_hour.checkpoint(eager=True)
     days = per_hour.select(F.count_distinct("start_date")).scalar()
     per_day = int_div(F.lit(int(budget)).cast("bigint"), days)
     day_total = F.sum("session_count").over(Window.partitionBy("start_date"))

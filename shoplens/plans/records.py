@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import people, records
+from shoplens.params import TaskParams
 from shoplens.plans.base import profiles, task_or_default
 from shoplens.runtime import use_utc
 from shoplens.sources import tables
@@ -18,7 +19,7 @@ def decode_kv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_kv_records(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
     """Session profiles (date range only, no filter) as key=value records."""
     t = task_or_default(task)
-    unfiltered = t.__class__(start_date=t.start_date, end_date=t.end_date)
+    unfiltered = TaskParams(start_date=t.start_date, end_date=t.end_date)
     return records.encode_profile_records(profiles(spark, data_dir, unfiltered))
 
 

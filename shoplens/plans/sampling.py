@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import params as P
 from shoplens.operators import sampling
-from shoplens.operators.sessions import add_date_hour as _date_hour
 from shoplens.plans.base import kept_sessions, task_or_default
+from shoplens.runtime import checkpoint_root
 
 
 def sessions_per_hour(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
@@ -22,9 +22,18 @@ def hourly_sample_quota(
 
 
 def draw_sample(kept: DataFrame, budget: int, seed: int) -> DataFrame:
-    """Quotas computed once from ``kept`` and one seeded draw against them."""
-    quotas = sampling.hourly_quota(sampling.sessions_per_hour(kept), budget)
-    return sampling.stratified_sample(kept, quotas, seed)
+    """Quotas computed once from ``kept`` and one seeded draw against them.
+
+    The timed sessions with their stratum are checkpointed first, so the
+    session pipeline runs once for both the quotas and the draw.
+    """
+    strata = sampling.with_stratum(kept).select(
+        "session_id", "start_time", "search_keywords", "click_category_ids", "start_date", "start_hour"
+    )
+    checkpoint_root(kept.sparkSession)
+    strata = strata.checkpoint(eager=True)
+    quotas = sampling.hourly_quota(sampling.sessions_per_hour(strata), budget)
+    return sampling.stratified_sample(strata, quotas, seed)
 
 
 def stratified_session_sample(
@@ -35,6 +44,3 @@ def stratified_session_sample(
         "session_id", "start_time", "search_keywords", "click_category_ids"
     )
 
-
-def add_date_hour(sessions: DataFrame) -> DataFrame:
-    return _date_hour(sessions)

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens import params as P
 from shoplens.operators import filters, sessions, stats
@@ -138,6 +137,3 @@ def session_length_report(spark: SparkSession, data_dir: str, task=None) -> Data
 def visit_length_quantiles_approx(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
     return stats.visit_length_quantiles(kept_sessions(spark, data_dir, task_or_default(task)))
 
-
-def date_mismatch_count(actions: DataFrame) -> DataFrame:
-    return actions.where(F.col("date") != F.to_date("action_time"))

@@ -7,7 +7,6 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,11 +48,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/shoplens/{job}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
