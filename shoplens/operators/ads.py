@@ -120,3 +120,30 @@ def ad_lines(clicks_with_millis: DataFrame) -> DataFrame:
             F.col("event_millis"), F.col("province"), F.col("city"), F.col("user_id"), F.col("ad_id")
         ).alias("value")
     )
+
+
+def blacklist_candidates(daily: DataFrame, blacklist: DataFrame, threshold: int) -> DataFrame:
+    """Users who clicked one ad more than ``threshold`` times in a UTC day.
+
+    ``daily`` is ``user_daily_clicks`` output. Per user: the number of days
+    with such an ad, the highest daily count, and whether the user is already
+    on the blacklist (new ones are what the blacklist insert takes).
+    """
+    over = daily.where(F.col("click_count") > F.lit(int(threshold))).groupBy("user_id").agg(
+        F.count_distinct("date").alias("offending_days"),
+        F.max("click_count").alias("max_daily_clicks"),
+    )
+    listed = blacklisted_ids(blacklist).withColumn("already_listed", F.lit(True))
+    return over.join(listed, "user_id", "left").select(
+        "user_id",
+        "offending_days",
+        "max_daily_clicks",
+        F.coalesce(F.col("already_listed"), F.lit(False)).alias("already_listed"),
+    )
+
+
+def region_daily_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per UTC event date, province, city and ad."""
+    return clicks.groupBy(F.to_date("event_time").alias("date"), "province", "city", "ad_id").agg(
+        F.count(F.lit(1)).alias("click_count")
+    )

@@ -43,3 +43,14 @@ def ad_daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.epoch_conversions(ads.parse_ad_clicks_with_millis(_messages(spark, data_dir)))
+
+
+def ad_blacklist_candidates(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
+    """Users whose clicks on one ad in one UTC day exceed ``threshold``, with
+    whether the stored blacklist already holds them."""
+    daily = ads.user_daily_clicks(ads.parse_ad_clicks(_messages(spark, data_dir)))
+    return ads.blacklist_candidates(daily, tables.read_ad_blacklist(spark, data_dir), threshold)
+
+
+def ad_province_city_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ads.region_daily_clicks(ads.parse_ad_clicks(_messages(spark, data_dir)))

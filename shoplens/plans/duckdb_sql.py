@@ -339,6 +339,16 @@ AD_USER_DAILY_CLICKS = "WITH" + _AD_CLICKS + """
 SELECT CAST(event_time AS DATE) AS date, user_id, ad_id, count(*) AS click_count
 FROM clicks GROUP BY 1, 2, 3"""
 
+AD_BLACKLIST_CANDIDATES = "WITH" + _AD_CLICKS + """,
+daily AS (SELECT CAST(event_time AS DATE) AS date, user_id, ad_id, count(*) AS n FROM clicks GROUP BY 1, 2, 3)
+SELECT user_id, count(DISTINCT date) AS offending_days, max(n) AS max_daily_clicks,
+       user_id IN (SELECT user_id FROM ad_blacklist WHERE user_id IS NOT NULL) AS already_listed
+FROM daily WHERE n > 20 GROUP BY user_id"""
+
+AD_PROVINCE_CITY_DAILY_CLICKS = "WITH" + _AD_CLICKS + """
+SELECT CAST(event_time AS DATE) AS date, province, city, ad_id, count(*) AS click_count
+FROM clicks GROUP BY 1, 2, 3, 4"""
+
 CONVERT_EPOCH_TIMES = "WITH" + _AD_CLICKS + """
 SELECT kafka_partition, kafka_offset, event_millis,
        strftime(event_time, '%Y-%m-%d %H:%M:%S') AS event_text,
@@ -438,6 +448,8 @@ ORACLES = {
     "load_actions_job": NORMALIZE_ACTIONS,
     "ad_user_daily_clicks": AD_USER_DAILY_CLICKS,
     "convert_epoch_times": CONVERT_EPOCH_TIMES,
+    "ad_blacklist_candidates": AD_BLACKLIST_CANDIDATES,
+    "ad_province_city_daily_clicks": AD_PROVINCE_CITY_DAILY_CLICKS,
     "publish_ad_clicks": PUBLISH_AD_CLICKS,
     "jdbc_read_blacklist": JDBC_READ_BLACKLIST,
     "update_kv_field": UPDATE_KV_FIELD,
