@@ -2,9 +2,10 @@
 
 Every job takes the folder of stored tables and, optionally, where to write.
 Without an output location a job writes under a fresh folder of the shared
-checkpoint root (``spark.checkpoint.dir``). Relational result tables are
-``JdbcTable`` targets in production; the default is a ``ParquetTable`` with
-the same overwrite and append behaviour.
+checkpoint root (``spark.checkpoint.dir``). Outputs that a later run replaces
+are written as new versions (``shoplens.sources.versions``), so no job deletes
+files. Relational result tables are ``JdbcTable`` targets in production; the
+default is a ``ParquetTable`` with the same replace and append behaviour.
 """
 
 from __future__ import annotations
@@ -30,7 +31,15 @@ from shoplens.plans.sampling import draw_sample
 from shoplens.runtime import run_folder, use_utc
 from shoplens.sources import tables
 from shoplens.sources.adtopic import KafkaTopic, TextFolder, publish_lines
-from shoplens.sources.relational import ParquetTable, Target, append_table, overwrite_table, read_table
+from shoplens.sources.relational import (
+    JdbcTable,
+    ParquetTable,
+    Target,
+    append_table,
+    overwrite_table,
+    read_table,
+)
+from shoplens.sources.versions import read_latest, read_latest_partitions, write_version
 
 # Declared column types for Spark-created JDBC tables (variable-length text).
 TOP_CATEGORY_COLUMN_TYPES = "task_id VARCHAR(64)"
@@ -43,6 +52,16 @@ TOP_CATEGORY_COLUMNS = ["task_id", "category_id", "click_count", "order_count",
 SESSION_EXTRACT_COLUMNS = ["task_id", "session_id", "start_time", "search_keywords", "click_category_ids"]
 
 
+def jdbc_top_category_table(url: str, properties: dict, table: str = "top10_category") -> JdbcTable:
+    """The relational top-ten category table, text columns as VARCHAR."""
+    return JdbcTable(url, table, properties, column_types=TOP_CATEGORY_COLUMN_TYPES)
+
+
+def jdbc_session_extract_table(url: str, properties: dict, table: str = "session_extract") -> JdbcTable:
+    """The relational session sample table, text columns as VARCHAR."""
+    return JdbcTable(url, table, properties, column_types=SESSION_EXTRACT_COLUMN_TYPES)
+
+
 def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else run_folder(spark, job)
 
@@ -87,7 +106,7 @@ def session_stat_job(
     )
     report_dir = _folder(spark, report_dir, "session_stat_report")
     report = stats.session_length_report(kept).withColumn("task_id", F.lit(run_id))
-    report.write.mode("overwrite").parquet(report_dir)
+    write_version(report, report_dir)
 
     counts = cat.counts_of_sessions(cat.per_session_counts(cat.explode_category_events(actions)), kept)
     top = cat.top_categories(counts, 10).select(F.lit(run_id).alias("task_id"), "category_id", *cat.COUNT_COLUMNS)
@@ -170,8 +189,8 @@ def daily_session_report_job(
     task = P.TaskParams.from_json(task_json).with_dates(day, day)
     report = stats.session_length_report(kept_sessions(spark, data_dir, task))
     path = f"{_folder(spark, out_dir, 'daily_session_report')}/run_date={day.isoformat()}"
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("measure", "bucket", "session_count")
+    write_version(report, path)
+    return read_latest(spark, path).select("measure", "bucket", "session_count")
 
 
 def page_conversion_job(
@@ -188,16 +207,9 @@ def page_conversion_job(
     flow_ids = P.parse_page_flow(flow if flow is not None else ",".join(map(str, task.page_flow or ())))
     run_id = task_id or new_task_id()
     rates = _page_rate(clean_actions(spark, data_dir, task), flow_ids)
-    table = _folder(spark, out_dir, "page_conversion")
-    (
-        rates.withColumn("task_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("task_id")
-        .parquet(table)
-    )
-    stored = spark.read.schema("step string, pair_count bigint, rate double, task_id string").parquet(table)
-    return stored.where(F.col("task_id") == run_id).select("task_id", "step", "pair_count", "rate")
+    path = f"{_folder(spark, out_dir, 'page_conversion')}/task_id={run_id}"
+    write_version(rates.select(F.lit(run_id).alias("task_id"), "step", "pair_count", "rate"), path)
+    return read_latest(spark, path).select("task_id", "step", "pair_count", "rate")
 
 
 def profile_export_job(
@@ -208,10 +220,9 @@ def profile_export_job(
     task = P.TaskParams.from_json(task_json)
     dates_only = P.TaskParams(start_date=task.start_date, end_date=task.end_date)
     path = _folder(spark, out_dir, "profile_export")
-    encode_profile_records(profiles(spark, data_dir, dates_only)).select(
-        F.col("record").alias("value")
-    ).write.mode("overwrite").text(path)
-    lines = spark.read.text(path)
+    lines = encode_profile_records(profiles(spark, data_dir, dates_only)).select(F.col("record").alias("value"))
+    write_version(lines, path, fmt="text")
+    lines = read_latest(spark, path, fmt="text")
     first = F.substring_index(F.col("value"), "|", 1)
     return lines.select(
         F.substr(first, F.lit(len("sessionid=") + 1)).alias("session_id"), F.col("value").alias("record")
@@ -223,29 +234,24 @@ def load_actions_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Rows without a session id go to ``quarantine`` with the reason; a count
     per date of rows whose date differs from the day of their action time goes
-    to ``date_mismatch``. Only the dates present in the input are replaced, so
-    loading the same input again leaves the table unchanged.
+    to ``date_mismatch``. Each load is a new version partitioned by date and
+    every date reads from the newest load holding it, so reloading dates
+    replaces just their rows and loading the same input again leaves the
+    table unchanged.
     """
     use_utc(spark)
     out = _folder(spark, out_dir, "load_actions")
     raw = spark.read.schema(schemas.RAW_ACTIONS).parquet(tables.table_path(data_dir, tables.ACTIONS))
-    sessionless_actions(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_version(sessionless_actions(raw), f"{out}/quarantine")
     clean = normalize_actions(raw)
-    (
+    mismatched = (
         clean.where(F.col("date") != F.to_date("action_time"))
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .parquet(f"{out}/date_mismatch")
     )
-    (
-        clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(f"{out}/actions")
-    )
-    loaded = spark.read.schema(schemas.CLEAN_ACTIONS).parquet(f"{out}/actions")
-    return loaded.select(*schemas.CLEAN_ACTIONS.fieldNames())
+    write_version(mismatched, f"{out}/date_mismatch")
+    write_version(clean, f"{out}/actions", partition_by=["date"])
+    return read_latest_partitions(spark, f"{out}/actions", "date", schemas.CLEAN_ACTIONS)
 
 
 def _assert_unique(df: DataFrame, key: str) -> None:
@@ -258,11 +264,9 @@ def load_users_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """One row per user id; ids whose repeated rows disagree are quarantined."""
     out = _folder(spark, out_dir, "load_users")
     users = tables.scan_users(spark, data_dir)
-    conflicting_rows(users, "user_id").write.mode("overwrite").parquet(f"{out}/quarantine")
-    single_version_rows(users, "user_id").select(*schemas.USERS.fieldNames()).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/users")
-    written = spark.read.schema(schemas.USERS).parquet(f"{out}/users")
+    write_version(conflicting_rows(users, "user_id"), f"{out}/quarantine")
+    write_version(single_version_rows(users, "user_id").select(*schemas.USERS.fieldNames()), f"{out}/users")
+    written = read_latest(spark, f"{out}/users", schemas.USERS)
     _assert_unique(written, "user_id")
     return written
 
@@ -271,11 +275,12 @@ def load_products_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One row per product id with its status; conflicting ids quarantined."""
     out = _folder(spark, out_dir, "load_products")
     products = tables.read_products(spark, data_dir)
-    conflicting_products(products).write.mode("overwrite").parquet(f"{out}/quarantine")
-    loadable_products(products).select(
-        "product_id", "product_name", "extend_info", "product_status"
-    ).write.mode("overwrite").parquet(f"{out}/products")
-    written = spark.read.parquet(f"{out}/products")
+    write_version(conflicting_products(products), f"{out}/quarantine")
+    write_version(
+        loadable_products(products).select("product_id", "product_name", "extend_info", "product_status"),
+        f"{out}/products",
+    )
+    written = read_latest(spark, f"{out}/products")
     _assert_unique(written, "product_id")
     return written
 

@@ -23,7 +23,8 @@ def publish_lines(lines: DataFrame, target: KafkaTopic | TextFolder) -> None:
     """Write a ``value`` column of text lines, unkeyed.
 
     Kafka needs the spark-sql-kafka connector on the classpath; a text folder
-    gets one line per record.
+    gets one line per record, added to what the folder already holds, as a
+    topic would.
     """
     if isinstance(target, KafkaTopic):
         (
@@ -35,4 +36,4 @@ def publish_lines(lines: DataFrame, target: KafkaTopic | TextFolder) -> None:
             .save()
         )
     else:
-        lines.select("value").write.mode("overwrite").text(target.path)
+        lines.select("value").write.mode("append").text(target.path)

@@ -9,6 +9,7 @@ from shoplens.params import TaskError
 from shoplens.plans import jobs
 from shoplens.sources.catalog import append_catalog_table
 from shoplens.sources.relational import ParquetTable, append_new_ids, overwrite_table, read_table
+from shoplens.sources.versions import complete_versions, read_latest
 from tests.handmade import EXAMPLE_ACTIONS, EXAMPLE_TASK, EXAMPLE_USERS, action, user, write_tables
 
 
@@ -36,8 +37,10 @@ def test_session_stat_job_replaces_earlier_rows(spark, folder):
     ).collect()
     assert {r.task_id for r in rows} == {"second"}
     assert [(r.rank, r.category_id) for r in sorted(rows, key=lambda r: r.rank)] == [(1, 30), (2, 7), (3, 51), (4, 99)]
-    report = {(r.measure, r.bucket): r.session_count for r in spark.read.parquet(report_dir).collect()}
+    report = {(r.measure, r.bucket): r.session_count for r in read_latest(spark, report_dir).collect()}
     assert report[("all", "session_count")] == 3
+    # Replacing never deletes: both runs' versions are still there.
+    assert len(complete_versions(spark, target.path)) == 2
 
 
 def test_session_sample_appends(spark, folder):
@@ -69,9 +72,9 @@ def test_load_actions_is_idempotent_and_quarantines(spark):
     first = jobs.load_actions_job(spark, folder, out).count()
     again = jobs.load_actions_job(spark, folder, out).count()
     assert first == again == 3
-    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
+    reasons = sorted(r.reason for r in read_latest(spark, f"{out}/quarantine").collect())
     assert reasons == ["empty session_id", "null session_id"]
-    mismatched = spark.read.parquet(f"{out}/date_mismatch").collect()
+    mismatched = read_latest(spark, f"{out}/date_mismatch").collect()
     assert [(str(r.date), r.rows) for r in mismatched] == [("2020-01-14", 1)]
 
 
@@ -80,7 +83,7 @@ def test_load_users_quarantines_conflicts(spark):
     out = tempfile.mkdtemp(prefix="load-users-")
     loaded = jobs.load_users_job(spark, folder, out).collect()
     assert [r.user_id for r in loaded] == [1]
-    assert sorted(r.age for r in spark.read.parquet(f"{out}/quarantine").collect()) == [30, 31]
+    assert sorted(r.age for r in read_latest(spark, f"{out}/quarantine").collect()) == [30, 31]
 
 
 def test_blacklist_insert_adds_only_new_ids(spark):
@@ -108,4 +111,15 @@ def test_profile_export_writes_one_line_per_session(spark, folder):
     task = '{"startDate": "2020-01-13", "endDate": "2020-01-13"}'
     rows = jobs.profile_export_job(spark, folder, task, out).collect()
     assert sorted(r.session_id for r in rows) == ["s1", "s2", "s3", "s4"]
-    assert spark.read.text(out).count() == 4
+    assert read_latest(spark, out, fmt="text").count() == 4
+
+
+def test_reloading_some_dates_replaces_only_those(spark):
+    first = write_tables(spark, user_visit_action=[
+        action("s1", 1, "2020-01-13 01:00:00"), action("s2", 1, "2020-01-14 01:00:00", date="2020-01-14")])
+    second = write_tables(spark, user_visit_action=[
+        action("s3", 1, "2020-01-14 02:00:00", date="2020-01-14"), action("s4", 1, "2020-01-14 03:00:00", date="2020-01-14")])
+    out = tempfile.mkdtemp(prefix="reload-")
+    jobs.load_actions_job(spark, first, out)
+    rows = jobs.load_actions_job(spark, second, out).collect()
+    assert sorted(r.session_id for r in rows) == ["s1", "s3", "s4"]
