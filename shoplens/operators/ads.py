@@ -18,9 +18,15 @@ POSITION = ["kafka_partition", "kafka_offset"]
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message position (a shuffle on the position, never skewed:
-    a position repeats only as often as it was redelivered)."""
-    return log.dropDuplicates(POSITION)
+    """One row per message position.
+
+    Rows sharing a position are whole copies of one delivery, so a plain
+    ``distinct`` is exact here; it plans as a hash aggregation with partial
+    aggregation (``dropDuplicates`` on the position would need a sort-based
+    aggregation to keep the other columns). A position repeats only as often
+    as it was redelivered, so the shuffle is never skewed.
+    """
+    return log.distinct()
 
 
 def with_fields(messages: DataFrame) -> DataFrame:

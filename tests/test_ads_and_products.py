@@ -103,3 +103,16 @@ def test_product_status(spark):
                    11: 0, 12: 1, 13: 1}
     loaded = {r.product_id for r in jobs.load_products_job(spark, folder).collect()}
     assert 12 in loaded and 13 not in loaded
+
+
+def test_blacklist_candidates(spark):
+    day = dt.datetime(2020, 1, 3, 1, 0, 0)
+    base = 1578013200000
+    # Made-up clicks: user 5 clicks ad 1 three times in a day, user 6 twice, user 8 (listed) three times.
+    log = [(0, i, day, f"{base + i} 1 101 5 1") for i in range(3)]
+    log += [(1, i, day, f"{base + i} 1 101 6 1") for i in range(2)]
+    log += [(2, i, day, f"{base + i} 1 101 8 2") for i in range(3)]
+    folder = write_tables(spark, ad_click_log=log, ad_blacklist=[(8,), (None,)])
+    got = {r.user_id: (r.offending_days, r.max_daily_clicks, r.already_listed)
+           for r in ads.ad_blacklist_candidates(spark, folder, threshold=2).collect()}
+    assert got == {5: (1, 3, False), 8: (1, 3, True)}

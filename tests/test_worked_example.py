@@ -77,3 +77,23 @@ def test_quota_rounds_down(spark, folder, task):
     rows = sampling.hourly_sample_quota(spark, folder, task, budget=2).collect()
     got = {r.start_hour: (r.session_count, r.quota) for r in rows}
     assert got == {2: (2, 1), 3: (1, 0)}
+
+
+def test_a_range_without_data_gives_empty_results(spark, folder):
+    empty = TaskParams.from_json('{"startDate": "2019-01-01", "endDate": "2019-01-02", "startAge": 20, "endAge": 50}')
+    assert sampling.hourly_sample_quota(spark, folder, empty).count() == 0
+    assert sampling.stratified_session_sample(spark, folder, empty).count() == 0
+    assert categories.rank_categories(spark, folder, empty).count() == 0
+    assert categories.top_ten_categories(spark, folder, empty).count() == 0
+    assert sessions.session_count(spark, folder, empty).collect()[0].session_count == 0
+    report = sessions.session_length_report(spark, folder, empty).collect()
+    assert [(r.measure, r.bucket, r.session_count) for r in report] == [("all", "session_count", 0)]
+    assert sessions.visit_length_quantiles_approx(spark, folder, empty).count() == 0
+
+
+def test_page_conversion_without_data(spark, folder):
+    from shoplens.plans import pages
+
+    empty = TaskParams.from_json('{"startDate": "2019-01-01", "endDate": "2019-01-02"}')
+    got = [(r.step, r.pair_count, r.rate) for r in pages.page_conversion_rate(spark, folder, empty).collect()]
+    assert got == [("1_2", 0, None), ("2_3", 0, None), ("3_4", 0, None)]
