@@ -112,3 +112,23 @@ def top_categories(full: DataFrame, n: int = 10) -> DataFrame:
         "category_id",
         *COUNT_COLUMNS,
     )
+
+
+def top_sessions_per_category(per_session: DataFrame, wanted: DataFrame, n: int = 10) -> DataFrame:
+    """For each category in ``wanted``, its ``n`` sessions with the most
+    clicks on it (ties by session id), numbered 1..n.
+
+    ``per_session`` is ``per_session_counts`` output (one row per session and
+    category). The row-number filter has a literal bound, so Spark keeps at
+    most ``n`` rows per category in every task before the shuffle
+    (``WindowGroupLimit``): a category clicked by a large share of all
+    sessions never gathers them in one task.
+    """
+    clicks = per_session.where(F.col("click_count") > 0).join(
+        wanted.select("category_id"), "category_id", "left_semi"
+    )
+    order = Window.partitionBy("category_id").orderBy(F.col("click_count").desc(), F.col("session_id").asc())
+    ranked = clicks.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.lit(int(n))).select(
+        "category_id", F.col("rank").cast("int").alias("rank"), "session_id", "click_count"
+    )

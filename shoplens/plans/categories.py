@@ -96,3 +96,18 @@ def category_count_records(spark: SparkSession, data_dir: str, task=None) -> Dat
     """The kept-session category counts exported as
     ``categoryid=..|clickCount=..|orderCount=..|payCount=..`` records."""
     return encode_category_counts(kept_category_counts(spark, data_dir, task))
+
+
+def category_top_sessions(spark: SparkSession, data_dir: str, task=None, n: int = 10) -> DataFrame:
+    """For each of the ten most popular categories of the kept sessions, the
+    ten kept sessions that clicked it most."""
+    t = task_or_default(task)
+    actions = clean_actions(spark, data_dir, t)
+    kept = kept_sessions(spark, data_dir, t, actions).select("session_id")
+    per_session = cat.per_session_counts(cat.explode_category_events(actions)).join(
+        kept, "session_id", "left_semi"
+    )
+    top = cat.top_categories(
+        per_session.groupBy("category_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cat.COUNT_COLUMNS]), 10
+    )
+    return cat.top_sessions_per_category(per_session, top, n)

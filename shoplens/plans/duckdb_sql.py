@@ -234,6 +234,18 @@ RANK_CATEGORIES = "WITH" + _COUNT_CHAIN + "," + _RANKED + " SELECT * FROM ranked
 
 TOP_TEN_CATEGORIES = "WITH" + _COUNT_CHAIN + "," + _RANKED + " SELECT * FROM ranked WHERE rank <= 10"
 
+CATEGORY_TOP_SESSIONS = "WITH" + _COUNT_CHAIN + "," + _RANKED + """,
+session_clicks AS (
+  SELECT session_id, category_id, count(*) AS click_count FROM events
+  WHERE kind = 'click' AND session_id IN (SELECT session_id FROM kept) GROUP BY 1, 2
+),
+ordered AS (
+  SELECT category_id, session_id, click_count,
+         row_number() OVER (PARTITION BY category_id ORDER BY click_count DESC, session_id) AS pos
+  FROM session_clicks WHERE category_id IN (SELECT category_id FROM ranked WHERE rank <= 10)
+)
+SELECT category_id, CAST(pos AS INTEGER) AS rank, session_id, click_count FROM ordered WHERE pos <= 10"""
+
 _PER_HOUR = """
 per_hour AS (
   SELECT CAST(start_time AS DATE) AS start_date, CAST(hour(start_time) AS INTEGER) AS start_hour,
@@ -432,6 +444,7 @@ ORACLES = {
     "rank_categories": RANK_CATEGORIES,
     "category_count_records": CATEGORY_COUNT_RECORDS,
     "top_ten_categories": TOP_TEN_CATEGORIES,
+    "category_top_sessions": CATEGORY_TOP_SESSIONS,
     "sessions_per_hour": SESSIONS_PER_HOUR,
     "hourly_sample_quota": HOURLY_SAMPLE_QUOTA,
     "product_status": PRODUCT_STATUS,
