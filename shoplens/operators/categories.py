@@ -72,9 +72,20 @@ def per_session_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("session_id", "category_id").agg(*_kind_counts("category_id"))
 
 
+def of_sessions(per_session: DataFrame, session_ids: DataFrame) -> DataFrame:
+    """The per-session counts of the sessions in ``session_ids`` (unique ids).
+
+    An inner join rather than a semi-join: Catalyst would push a semi-join
+    below the per-session aggregation, so raw events of a hot session would
+    meet the join in one partition. The inner join keeps the aggregation
+    (and its map-side combining) first.
+    """
+    return per_session.join(session_ids.select("session_id"), "session_id", "inner")
+
+
 def counts_of_sessions(per_session: DataFrame, session_ids: DataFrame) -> DataFrame:
     """Category counts over the sessions in ``session_ids`` only."""
-    kept = per_session.join(session_ids.select("session_id"), "session_id", "left_semi")
+    kept = of_sessions(per_session, session_ids)
     return kept.groupBy("category_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
     )

@@ -104,9 +104,7 @@ def category_top_sessions(spark: SparkSession, data_dir: str, task=None, n: int
     t = task_or_default(task)
     actions = clean_actions(spark, data_dir, t)
     kept = kept_sessions(spark, data_dir, t, actions).select("session_id")
-    per_session = cat.per_session_counts(cat.explode_category_events(actions)).join(
-        kept, "session_id", "left_semi"
-    )
+    per_session = cat.of_sessions(cat.per_session_counts(cat.explode_category_events(actions)), kept)
     top = cat.top_categories(
         per_session.groupBy("category_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cat.COUNT_COLUMNS]), 10
     )
