@@ -49,3 +49,22 @@ def test_no_python_evaluation(spark, data_root, query):
     text = plan_text(query(spark, f"{data_root}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
+
+
+def test_category_counts_aggregate_before_the_session_join(spark, data_root):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = categories.top_ten_categories(spark, f"{data_root}/sf0.001")
+        df.collect()
+        text = formatted(df)
+        assert "SortMergeJoin Inner" in text
+        assert "LeftSemi" not in text
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
