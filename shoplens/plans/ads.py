@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import ads
 from shoplens.runtime import use_utc
 from shoplens.sources import tables
+from shoplens.sources.relational import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,9 @@ def ad_blacklist_candidates(spark: SparkSession, data_dir: str, threshold: int =
 
 def ad_province_city_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.region_daily_clicks(ads.parse_ad_clicks(_messages(spark, data_dir)))
+
+
+def read_blacklist(spark: SparkSession, target) -> DataFrame:
+    """The distinct non-null blacklisted ids of a relational blacklist table
+    (a ``JdbcTable`` in production). Read errors fail the job."""
+    return ads.blacklisted_ids(read_table(spark, target, "user_id bigint"))
