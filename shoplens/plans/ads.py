@@ -21,6 +21,8 @@ def stream_parse_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_ad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that cannot be parsed, one per position, unchanged, with the
+    reason; with the valid clicks they cover every message once."""
     return ads.malformed_messages(_messages(spark, data_dir))
 
 
@@ -30,19 +32,24 @@ def jdbc_read_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clicks (the log read as a table) whose user is not on the blacklist."""
     clicks = ads.parse_ad_clicks(_messages(spark, data_dir))
     return ads.drop_blacklisted(clicks, tables.read_ad_blacklist(spark, data_dir))
 
 
 def ad_user_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clicks per UTC event date, user and ad; blacklisted users included."""
     return ads.user_daily_clicks(ads.parse_ad_clicks(_messages(spark, data_dir)))
 
 
 def ad_daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per UTC event date and ad."""
     return ads.daily_reach_approx(ads.parse_ad_clicks(_messages(spark, data_dir)))
 
 
 def convert_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid click's epoch milliseconds, its UTC second-precision text,
+    and that text read back as milliseconds."""
     return ads.epoch_conversions(ads.parse_ad_clicks_with_millis(_messages(spark, data_dir)))
 
 
@@ -54,6 +61,7 @@ def ad_blacklist_candidates(spark: SparkSession, data_dir: str, threshold: int =
 
 
 def ad_province_city_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clicks per UTC event date, province, city and ad."""
     return ads.region_daily_clicks(ads.parse_ad_clicks(_messages(spark, data_dir)))
 
 

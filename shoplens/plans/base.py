@@ -15,6 +15,7 @@ from shoplens.sources import tables
 
 
 def task_or_default(params: TaskParams | str | None) -> TaskParams:
+    """A task from JSON text or ``TaskParams``; None gives the standard task."""
     if params is None:
         return default_task()
     if isinstance(params, str):
@@ -35,6 +36,7 @@ def loaded_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, data_dir: str, params: TaskParams, actions: DataFrame | None = None) -> DataFrame:
+    """Session profiles of the task's date range (no filter applied)."""
     actions = clean_actions(spark, data_dir, params) if actions is None else actions
     return session_profiles(session_rollup(actions), loaded_users(spark, data_dir))
 

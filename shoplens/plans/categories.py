@@ -36,22 +36,27 @@ def kept_category_counts(spark: SparkSession, data_dir: str, task=None) -> DataF
 
 
 def category_full_counts(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Every category of the kept sessions with its click, order and pay counts (0 where a kind is absent)."""
     return kept_category_counts(spark, data_dir, task)
 
 
 def distinct_categories(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """The categories the kept sessions clicked, ordered or paid for."""
     return cat.distinct_ids(kept_category_counts(spark, data_dir, task))
 
 
 def category_click_counts(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Clicks per category over the actions of the kept sessions."""
     return cat.kind_count(kept_category_counts(spark, data_dir, task), "click_count")
 
 
 def category_order_counts(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Order-list entries per category over the actions of the kept sessions."""
     return cat.kind_count(kept_category_counts(spark, data_dir, task), "order_count")
 
 
 def category_pay_counts(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Payment-list entries per category over the actions of the kept sessions."""
     return cat.kind_count(kept_category_counts(spark, data_dir, task), "pay_count")
 
 
@@ -67,6 +72,7 @@ def top_ten_categories(spark: SparkSession, data_dir: str, task=None, n: int = 1
 
 
 def new_task_id() -> str:
+    """A fresh run id."""
     return uuid.uuid4().hex
 
 
@@ -78,6 +84,7 @@ def tag_with_task_id(spark: SparkSession, data_dir: str, task=None, task_id: str
 
 
 def product_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored product row's id with its JSON status (NULL unless an integer)."""
     return prod.product_status(tables.read_products(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from shoplens.sources import tables
 
 
 def decode_kv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported profile records turned back into typed profile columns."""
     use_utc(spark)
     return records.decode_profile_records(tables.read_profile_records(spark, data_dir))
 
@@ -24,8 +25,10 @@ def encode_kv_records(spark: SparkSession, data_dir: str, task=None) -> DataFram
 
 
 def update_kv_field(spark: SparkSession, data_dir: str, field: str = "sex", value: str = "unknown") -> DataFrame:
+    """Every record with the first occurrence of ``field`` rewritten to ``value``."""
     return records.update_record_field(tables.read_profile_records(spark, data_dir), field, value)
 
 
 def group_member_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People grouped by exact address, each group with every member's sorted label."""
     return people.group_member_labels(tables.read_person(spark, data_dir))

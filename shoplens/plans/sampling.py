@@ -11,12 +11,14 @@ from shoplens.runtime import checkpoint_root
 
 
 def sessions_per_hour(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Kept sessions counted by the date and hour in which they start."""
     return sampling.sessions_per_hour(kept_sessions(spark, data_dir, task_or_default(task)))
 
 
 def hourly_sample_quota(
     spark: SparkSession, data_dir: str, task=None, budget: int = P.DEFAULT_SAMPLE_BUDGET
 ) -> DataFrame:
+    """Each start hour's share of a sample budget: even per day, proportional per hour, rounded down."""
     per_hour = sampling.sessions_per_hour(kept_sessions(spark, data_dir, task_or_default(task)))
     return sampling.hourly_quota(per_hour, budget)
 
@@ -39,6 +41,7 @@ def draw_sample(kept: DataFrame, budget: int, seed: int) -> DataFrame:
 def stratified_session_sample(
     spark: SparkSession, data_dir: str, task=None, budget: int = 1500, seed: int = P.DEFAULT_SEED
 ) -> DataFrame:
+    """Exactly each hour's quota of kept sessions, drawn uniformly and repeatably for ``seed``."""
     kept = kept_sessions(spark, data_dir, task_or_default(task))
     return draw_sample(kept, budget, seed).select(
         "session_id", "start_time", "search_keywords", "click_category_ids"
