@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from shoplens.runtime import checkpoint_root
 
 _STRATUM = ["start_date", "start_hour"]
+# Largest quota table (rows, one per start hour) joined by broadcast.
+BROADCAST_STRATA = 1_000_000
 _TWO_POW_63 = 9223372036854775808.0
 
 
@@ -78,7 +80,13 @@ def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int, margin:
     checkpoint_root(sessions.sparkSession)
     q = quotas.where(F.col("quota") > 0).select(
         *_STRATUM, F.col("session_count").alias("_n"), "quota"
-    )
+    ).checkpoint(eager=True)
+    # One row per start hour with a quota; broadcast it when its measured row
+    # count is small, so a hot hour never gathers in one join partition, and
+    # keep the shuffled join (with skew splitting) beyond that.
+    small = q.count() <= BROADCAST_STRATA
+    if small:
+        q = F.broadcast(q)
     keyed = (
         with_stratum(sessions)
         .join(q, _STRATUM)
@@ -96,7 +104,8 @@ def stratified_sample(sessions: DataFrame, quotas: DataFrame, seed: int, margin:
         .where(F.coalesce(F.col("_found"), F.lit(0)) < F.col("quota"))
         .select(*_STRATUM, F.lit(True).alias("_short"))
     )
-    pool = keyed.join(short, _STRATUM, "left").where(
+    # Short hours are a subset of the quota table, so the same bound holds.
+    pool = keyed.join(F.broadcast(short) if small else short, _STRATUM, "left").where(
         candidate | F.coalesce(F.col("_short"), F.lit(False))
     )
     order = Window.partitionBy(*_STRATUM).orderBy("_key", "session_id")
