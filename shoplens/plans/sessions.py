@@ -12,7 +12,8 @@ from shoplens.operators import filters, sessions, stats
 from shoplens.operators.cleaning import normalize_action_times as _normalize_times
 from shoplens.operators.cleaning import normalize_actions as _normalize
 from shoplens.plans.base import clean_actions, kept_sessions, profiles, task_or_default
-from shoplens.runtime import use_utc
+from shoplens.operators.joins import split_semi_join
+from shoplens.runtime import checkpoint_root, use_utc
 from shoplens.sources import tables
 
 
@@ -124,12 +125,19 @@ def filter_sessions_by_task(spark: SparkSession, data_dir: str, task=None) -> Da
     return kept_sessions(spark, data_dir, task_or_default(task))
 
 
-def actions_of_filtered_sessions(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
-    """Every clean action in range of a kept session (a semi-join on the id)."""
+def actions_of_filtered_sessions(
+    spark: SparkSession, data_dir: str, task=None, rows_per_task: int = 2_000_000
+) -> DataFrame:
+    """Every clean action in range of a kept session.
+
+    A semi-join on the session id; sessions with more than ``rows_per_task``
+    actions (their step length says how many) are split across tasks.
+    """
     t = task_or_default(task)
     actions = clean_actions(spark, data_dir, t)
-    kept = kept_sessions(spark, data_dir, t, actions).select("session_id")
-    return actions.join(kept, "session_id", "left_semi").select(*actions.columns)
+    kept = kept_sessions(spark, data_dir, t, actions).select("session_id", "step_length")
+    checkpoint_root(spark)
+    return split_semi_join(actions, kept, "session_id", "step_length", rows_per_task)
 
 
 def session_count(spark: SparkSession, data_dir: str, task=None) -> DataFrame:

@@ -134,3 +134,22 @@ def test_quota_arithmetic_is_exact(spark):
     per_hour = spark.createDataFrame(rows, "start_date date, start_hour int, session_count bigint")
     got = {r.start_hour: r.quota for r in hourly_quota(per_hour, 100).collect()}
     assert got == {1: 29, 2: 71}
+
+
+def test_split_semi_join_equals_the_plain_semi_join(spark):
+    from shoplens.operators.joins import split_semi_join
+
+    rng = random.Random(5)
+    rows = [("hot", i % 7, rng.randint(0, 3)) for i in range(2000)]
+    rows += [(f"s{i % 50}", i % 5, 1) for i in range(400)]
+    rows += rows[:30]  # exact repeats
+    big = spark.createDataFrame(rows, "session_id string, a int, b int").repartition(6)
+    counts = {}
+    for s, _, _ in rows:
+        counts[s] = counts.get(s, 0) + 1
+    kept_ids = ["hot"] + [f"s{i}" for i in range(0, 50, 2)]
+    keys = spark.createDataFrame([(k, counts[k]) for k in kept_ids], "session_id string, n bigint")
+    expected = sorted(r for r in rows if r[0] in set(kept_ids))
+    for bound in (100, 10**9):
+        got = sorted(tuple(r) for r in split_semi_join(big, keys, "session_id", "n", rows_per_task=bound).collect())
+        assert got == expected
