@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.adlines import ad_line_fields, encode_ad_line, malformed_reason
 from shoplens.functions.times import PADDED_PATTERN
+from shoplens.runtime import checkpoint_root
 from shoplens.schemas import AD_CLICK_COLUMNS
 
 POSITION = ["kafka_partition", "kafka_offset"]
+# Largest blacklist (distinct ids, 8 bytes each) joined by broadcast.
+BROADCAST_IDS = 5_000_000
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
@@ -66,14 +69,18 @@ def blacklisted_ids(blacklist: DataFrame) -> DataFrame:
     return blacklist.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
-def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Clicks whose user is not on the blacklist.
+def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame, broadcast_limit: int = BROADCAST_IDS) -> DataFrame:
+    """Clicks whose user is not on the blacklist (a left anti-join).
 
-    A left anti-join: Spark broadcasts the blacklist when its measured size is
-    under the broadcast threshold and falls back to a shuffled join (with skew
-    splitting for a hot user) when it is not.
+    The distinct ids are materialised once (the blacklist may be a JDBC table
+    read per micro-batch) and counted; up to ``broadcast_limit`` ids are
+    broadcast, so a user with a large share of all clicks never gathers in
+    one join partition. A larger blacklist takes the shuffled join.
     """
-    ids = blacklist.where(F.col("user_id").isNotNull()).select("user_id")
+    checkpoint_root(clicks.sparkSession)
+    ids = blacklisted_ids(blacklist).checkpoint(eager=True)
+    if ids.count() <= broadcast_limit:
+        ids = F.broadcast(ids)
     return clicks.join(ids, "user_id", "left_anti").select(*AD_CLICK_COLUMNS)
 
 
