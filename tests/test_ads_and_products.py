@@ -116,3 +116,15 @@ def test_blacklist_candidates(spark):
     got = {r.user_id: (r.offending_days, r.max_daily_clicks, r.already_listed)
            for r in ads.ad_blacklist_candidates(spark, folder, threshold=2).collect()}
     assert got == {5: (1, 3, False), 8: (1, 3, True)}
+
+
+def test_read_blacklist_from_a_relational_target(spark):
+    import tempfile
+
+    from shoplens.sources.relational import ParquetTable, overwrite_table
+
+    target = ParquetTable(tempfile.mkdtemp(prefix="blacklist-table-") + "/ad_blacklist")
+    overwrite_table(spark.createDataFrame([(3,), (3,), (None,), (9,)], "user_id bigint"), target)
+    assert sorted(r.user_id for r in ads.read_blacklist(spark, target).collect()) == [3, 9]
+    overwrite_table(spark.createDataFrame([(4,)], "user_id bigint"), target)
+    assert [r.user_id for r in ads.read_blacklist(spark, target).collect()] == [4]
