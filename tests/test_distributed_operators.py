@@ -153,3 +153,30 @@ def test_split_semi_join_equals_the_plain_semi_join(spark):
     for bound in (100, 10**9):
         got = sorted(tuple(r) for r in split_semi_join(big, keys, "session_id", "n", rows_per_task=bound).collect())
         assert got == expected
+
+
+def test_top_sessions_per_category_match_sorting(spark):
+    from shoplens.operators.categories import top_sessions_per_category
+
+    rng = random.Random(8)
+    rows = []
+    for s in range(600):
+        for c in rng.sample(range(6), rng.randint(1, 3)):
+            # Category 0 is clicked by almost every session; counts tie often.
+            rows.append((f"s{s:04d}", c, rng.randint(0, 4), 0, 0))
+        if s % 2:
+            rows.append((f"s{s:04d}", 0, rng.randint(1, 3), 0, 0))
+    dedup = {}
+    for s, c, n, o, p in rows:
+        dedup[(s, c)] = (s, c, n, o, p)
+    rows = list(dedup.values())
+    per_session = spark.createDataFrame(
+        rows, "session_id string, category_id bigint, click_count bigint, order_count bigint, pay_count bigint"
+    ).repartition(7)
+    wanted = spark.createDataFrame([(0,), (2,), (5,)], "category_id bigint")
+    got = sorted(tuple(r) for r in top_sessions_per_category(per_session, wanted, 10).collect())
+    expected = []
+    for c in (0, 2, 5):
+        clicked = sorted((-n, s) for s, cat, n, _, _ in rows if cat == c and n > 0)[:10]
+        expected += [(c, i + 1, s, -neg) for i, (neg, s) in enumerate(clicked)]
+    assert got == sorted(expected)
