@@ -180,3 +180,16 @@ def test_top_sessions_per_category_match_sorting(spark):
         clicked = sorted((-n, s) for s, cat, n, _, _ in rows if cat == c and n > 0)[:10]
         expected += [(c, i + 1, s, -neg) for i, (neg, s) in enumerate(clicked)]
     assert got == sorted(expected)
+
+
+def test_quota_splits_the_budget_per_day_then_per_hour(spark):
+    import datetime as dt
+
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    rows = [(d1, 3, 3), (d1, 4, 7), (d2, 9, 2)]
+    per_hour = spark.createDataFrame(rows, "start_date date, start_hour int, session_count bigint")
+    got = {(r.start_date, r.start_hour): r.quota for r in hourly_quota(per_hour, 10).collect()}
+    # 10 div 2 days = 5 a day; day one: 3*5 div 10 = 1 and 7*5 div 10 = 3;
+    # day two: min(2, 2*5 div 2) = 2.
+    assert got == {(d1, 3): 1, (d1, 4): 3, (d2, 9): 2}
+    assert all(r.quota == 0 for r in hourly_quota(per_hour, 1).collect())
