@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.tables import settle
-from shoplens.llm.words import mix, text_blocks, word_hashes
+from shoplens.llm.words import distinct_hashes, mix, text_blocks, word_hashes
 
 #: 40 bands of 6 minima: a pair of similarity 0.8 shares a band with a
 #: probability above 0.99999.
@@ -65,17 +65,6 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return hashes[first < np.repeat(made, counts)], np.concatenate([[0], np.cumsum(made)])
 
 
-def distinct_shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort each text's shingles and drop its repeats."""
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    order = np.argsort(hashes, kind="stable")
-    order = order[np.argsort(text[order], kind="stable")]
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    return hashes[new], np.searchsorted(text[new], np.arange(len(bounds)))
-
-
 def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of the minima of non-empty sets."""
     values = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -102,7 +91,7 @@ def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch, "text"):
-            sets, bounds = distinct_shingles(*shingles(*word_hashes(block.column("text")), size))
+            sets, bounds = distinct_hashes(*shingles(*word_hashes(block.column("text")), size))
             counts = np.diff(bounds)
             present = counts > 0
             total = np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(size)), dtype=np.uint64)])
@@ -121,7 +110,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch, "text"):
-            sets, bounds = distinct_shingles(*shingles(*word_hashes(block.column("text")), size))
+            sets, bounds = distinct_hashes(*shingles(*word_hashes(block.column("text")), size))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
             yield pa.RecordBatch.from_arrays([block.column("id"), lists], ["id", "shingles"])
 

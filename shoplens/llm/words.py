@@ -98,3 +98,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes[i:j] = (total[ends[i:j] - base] - total[at]) * inverse[at]
         i = j
     return mix(hashes), np.searchsorted(starts, offsets)
+
+
+def distinct_hashes(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each text's hashes and drop its repeats; returns them and their bounds."""
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.argsort(hashes, kind="stable")
+    order = order[np.argsort(text[order], kind="stable")]
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    return hashes[new], np.searchsorted(text[new], np.arange(len(bounds)))
