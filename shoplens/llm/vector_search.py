@@ -159,7 +159,8 @@ def top_k(
         .where("shard <> home")
         .drop("home")
     )
-    candidates = rows.select("vec_id", "vector", "width", "shard", _each(blocks).alias("block"))
+    renamed = [F.col(name).alias(name) for name in ("vec_id", "vector", "width", "shard")]
+    candidates = rows.select(*renamed, _each(blocks).alias("block"))
 
     def other_shard(asking: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asking) or not len(held):
