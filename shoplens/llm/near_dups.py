@@ -12,9 +12,14 @@ components of these links.
    are first compared with only the smallest and the largest id.
 4. A pair goes on if the similarity estimated from its signatures' bit counts,
    corrected for chance agreement, comes near the limit. Shingle sets decide.
-5. Members of a bucket that are still in different groups are then compared
-   with each other, so no link between groups is missed; pairs inside a group
-   could not change the result and are never made.
+   Each document's best pair comes first, then those that still lie between
+   groups.
+5. Members of a bucket that are still outside its largest group are compared
+   with all documents of the other groups there, so no link between groups is
+   missed. Pairs inside a group could not change the result.
+
+Shingle sets are compared as 32-bit hashes: two sets of n shingles share about
+n * n / 2^32 by chance.
 """
 
 from __future__ import annotations
@@ -111,7 +116,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for batch in batches:
         for block in text_blocks(batch, "text"):
             sets, bounds = distinct_hashes(*shingles(*word_hashes(block.column("text")), size))
-            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([block.column("id"), lists], ["id", "shingles"])
 
 
@@ -129,25 +134,35 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 - unequal / MINIMA / 0.75
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _named(table: DataFrame, suffix: str) -> DataFrame:
+    """``table`` with ``suffix`` behind its column names."""
+    return table.select(*(F.col(name).alias(name + suffix) for name in table.columns))
+
+
+def _similar(min_percent: int) -> Column:
+    """Whether the sets ``shingles_a`` and ``shingles_b`` are similar enough."""
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return 100 * common >= min_percent * (F.size("shingles_a") + F.size("shingles_b") - common)
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    left = sketches.select(F.col("id").alias("a"), F.col("signature").alias("of_a"))
-    right = sketches.select(F.col("id").alias("b"), F.col("signature").alias("of_b"))
-    near = (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(estimated_similarity(F.col("of_a"), F.col("of_b")) >= min_percent / 100 - ESTIMATE_MARGIN)
-        .select("a", "b")
-    )
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    return (
-        near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("in_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("in_b")), "b")
-        .where(100 * common >= min_percent * (F.size("in_a") + F.size("in_b") - common))
+    sets = sets.select("id", "shingles")
+    return settle(
+        pairs.join(_named(sets, "_a"), F.col("a") == F.col("id_a"))
+        .join(_named(sets, "_b"), F.col("b") == F.col("id_b"))
+        .where(_similar(min_percent))
         .select("a", "b")
     )
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after some more links."""
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, min_percent: int = 80
 ) -> DataFrame:
@@ -186,50 +201,61 @@ def near_duplicates(
     members = settle(members.join(buckets, "band").distinct())
 
     candidates = settle(members.select("id").distinct())
+    signed = settle(sketches.join(candidates, "id", "left_semi").select("id", "signature").dropDuplicates(["id"]))
     sets = settle(
         texts.join(candidates, "id", "left_semi")
-        .mapInArrow(lambda batches: _sets(batches, shingle_words), "id long, shingles array<long>")
         .dropDuplicates(["id"])
+        .mapInArrow(lambda batches: _sets(batches, shingle_words), "id long, shingles array<int>")
     )
-    chosen = settle(sketches.join(candidates, "id", "left_semi").select("id", "signature").dropDuplicates(["id"]))
 
-    hubs = settle(
-        members.select(F.col("low").alias("a"), F.col("id").alias("b"))
-        .union(members.select(F.col("id").alias("a"), F.col("high").alias("b")))
-        .where("a < b")
+    least = min_percent / 100 - ESTIMATE_MARGIN
+    estimate = estimated_similarity(F.col("signature_a"), F.col("signature_b"))
+    near = settle(
+        members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
+        .where("a <> b")
         .distinct()
+        .join(_named(signed, "_a"), F.col("a") == F.col("id_a"))
+        .join(_named(signed, "_b"), F.col("b") == F.col("id_b"))
+        .select("a", "b", estimate.alias("estimate"))
+        .where(F.col("estimate") >= least)
     )
-    links = settle(_confirm(hubs, chosen, sets, min_percent))
-    groups = connected_components(links)
-
-    # Whoever stands outside a bucket's largest group meets all its other groups.
-    placed = settle(
-        members.select("band", "id")
-        .join(groups, "id", "left")
-        .select("band", "id", F.coalesce("component", "id").alias("component"))
+    best = near.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select("best.a", "b")
+    groups = connected_components(_confirm(best, sets, min_percent))
+    between = (
+        near.join(_named(groups, "_a"), F.col("a") == F.col("id_a"), "left")
+        .join(_named(groups, "_b"), F.col("b") == F.col("id_b"), "left")
+        .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
+        .select("a", "b")
     )
-    sizes = placed.groupBy("band", "component").count()
+    groups = _joined(groups, _confirm(between, sets, min_percent))
+
+    group = F.coalesce("component", "id").alias("group")
+    placed = settle(members.select("band", "id").join(groups, "id", "left").select("band", "id", group))
+    of_band = settle(placed.groupBy("band", "group").count())
     largest = settle(
-        sizes.groupBy("band")
-        .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("band", F.col("top.component").alias("main"))
+        of_band.groupBy("band")
+        .agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("n"))
+        .where("n > 1")
+        .select("band", F.col("top.group").alias("main"))
     )
     outside = settle(
         placed.join(largest, "band")
-        .where("component <> main")
-        .select("band", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    )
-    across = (
-        outside.join(placed, "band")
-        .where("of_x <> component")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+        .where("group <> main")
+        .select("band", "main", F.col("id").alias("a"), F.col("group").alias("home"))
+        .join(of_band.select("band", "group"), "band")
+        .where("group = main or group < home")  # each pair of groups from one side
+        .select("a", "group")
         .distinct()
-        .join(hubs, ["a", "b"], "left_anti")
     )
-    bridges = settle(_confirm(across, chosen, sets, min_percent))
-    if not bridges.isEmpty():
-        groups = connected_components(links.union(bridges))
+    full = sets.join(signed, "id")
+    bridge = F.when(estimate < least, False).otherwise(_similar(min_percent))
+    bridges = settle(
+        outside.join(_named(full, "_a"), F.col("a") == F.col("id_a"))
+        .alias("one")
+        .join(_named(full.join(groups, "id", "left").select("id", "signature", "shingles", group), "_b"), (F.col("group") == F.col("group_b")) & bridge)
+        .select("a", F.col("id_b").alias("b"))
+    )
+    groups = _joined(groups, bridges)
 
     component = F.coalesce("component", "first")
     return (
