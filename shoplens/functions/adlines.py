@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Five runs of ASCII digits separated by single spaces.
-AD_LINE_SHAPE = r"^[0-9]+ [0-9]+ [0-9]+ [0-9]+ [0-9]+$"
+AD_LINE_SHAPE = r"^[0-9]+ [0-9]+ [0-9]+ [0-9]+ [0-9]+\z"
 
 # Largest epoch-millisecond value a microsecond timestamp can hold.
 MAX_EPOCH_MILLIS = 9223372036854775

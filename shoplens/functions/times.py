@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 # Four-digit year, two-digit month and day, one space, then H:m:s with one or
 # two digits each and nothing before or after.
-ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+ACTION_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 ACTION_TIME_PATTERN = "yyyy-MM-dd H:m:s"
 PADDED_PATTERN = "yyyy-MM-dd HH:mm:ss"
-PADDED_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PADDED_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_HOUR_PATTERN = "yyyy-MM-dd_HH"
 
 

@@ -12,8 +12,9 @@ the place of a document in the whole token stream needs only one total a file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,35 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 INDEX_ROWS, STRIPE_BYTES = 1000, 64 << 20
 
 
+#: A letter before ASCII punctuation always ends a match of the tokenizer.
+CUT = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
+
+
+def word_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a word (no white space) to its ids that remembers
+    words and their parts. Words of ASCII letters need no normalising and go
+    straight to the tokenizer's model."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    merge = tokenizer.model.tokenize
+
+    def encode_part(part: str) -> np.ndarray:
+        if part.isascii() and part.isalpha():
+            return np.array([token.id for token in merge(part)], np.int32)
+        return np.array(tokenizer.encode(part, add_special_tokens=False).ids, np.int32)
+
+    parts = Memo(encode_part)
+
+    def encode(word: str) -> np.ndarray:
+        if "<|" in word:  # may hold a special token
+            return encode_part(word)
+        found = CUT.split(word.lower() if word.isascii() else word)
+        return parts[found[0]] if len(found) == 1 else np.concatenate([parts[p] for p in found])
+
+    return Memo(encode).__getitem__
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer: str | None = None, *, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -43,10 +73,7 @@ def write_tokens(
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(definition)
-        known = Memo(lambda word: np.array(model.encode(word, add_special_tokens=False).ids, np.int32))
+        encode = word_encoder(definition)
         end = np.array([end_id], np.int32)
         before = 0
         for batch in batches:
@@ -54,7 +81,7 @@ def write_tokens(
                 words = pc.ascii_split_whitespace(block.column("text").cast(pa.large_string()).fill_null(""))
                 bounds = words.offsets.to_numpy()
                 distinct = words.flatten().dictionary_encode()
-                ids = [known[w] for w in distinct.dictionary.to_pylist()] + [end]
+                ids = [*map(encode, distinct.dictionary.to_pylist()), end]
                 # The end id stands behind the words of each text.
                 codes = np.insert(distinct.indices.to_numpy(), bounds[1:] - bounds[0], len(ids) - 1)
                 sizes = np.array([len(x) for x in ids])
@@ -92,6 +119,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
     before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    files = F.broadcast(files)  # one small row for each file that a task wrote
     return rows.join(files, "file").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from shoplens.operators.categories import explode_category_events, full_counts
 from shoplens.operators.dimensions import conflicting_rows, single_version_rows
 
-STATUS_SCHEMA = "product_status int"
+STATUS_SCHEMA = "array<struct<product_status: int>>"
 
 
 def status_of(extend_info):
     """The JSON integer under ``product_status``; NULL for anything else
-    (non-objects, missing key, JSON null, quoted or fractional numbers)."""
-    return F.from_json(extend_info, STATUS_SCHEMA)["product_status"]
+    (non-objects, missing key, JSON null, quoted or fractional numbers).
+
+    The parser stops after one complete value, so the text is read as the only
+    item of a list; whatever follows the object then makes the list invalid.
+    """
+    items = F.from_json(F.concat(F.lit("["), extend_info, F.lit("]")), STATUS_SCHEMA, {"allowSingleQuotes": "false"})
+    one_object = extend_info.rlike(r"\}\s*\z") & (F.size(items) == 1)
+    return F.when(one_object, F.get(items, 0)["product_status"])
 
 
 def product_status(products: DataFrame) -> DataFrame:

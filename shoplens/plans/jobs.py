@@ -185,7 +185,7 @@ def daily_session_report_job(
     """Session total and length distributions for one day before ``as_of``
     (today when None), written under ``run_date=<day>``."""
     use_utc(spark)
-    day = tables.relative_day(as_of or dt.date.today(), days_back)
+    day = tables.relative_day(as_of or dt.datetime.now(dt.timezone.utc).date(), days_back)
     task = P.TaskParams.from_json(task_json).with_dates(day, day)
     report = stats.session_length_report(kept_sessions(spark, data_dir, task))
     path = f"{_folder(spark, out_dir, 'daily_session_report')}/run_date={day.isoformat()}"

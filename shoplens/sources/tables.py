@@ -99,6 +99,6 @@ def relative_day(as_of: dt.date, days_back: int) -> dt.date:
 def scan_relative_day(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, days_back: int = 1
 ) -> DataFrame:
-    """Raw actions of one day relative to ``as_of`` (today by default)."""
-    day = relative_day(as_of or dt.date.today(), days_back)
+    """Raw actions of one day relative to ``as_of`` (today in UTC by default)."""
+    day = relative_day(as_of or dt.datetime.now(dt.timezone.utc).date(), days_back)
     return scan_actions_by_date(spark, data_dir, day, day)
