@@ -107,14 +107,15 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
 
 
 def test_expected_counts_sum_over_all_segmentations():
-    pieces = {"▁a": 0.2, "▁": 0.1, "a": 0.3, "ab": 0.1, "b": 0.2}
+    chances = {"▁a": 0.2, "▁": 0.1, "a": 0.3, "ab": 0.1, "b": 0.2}
     ways = {("▁a", "b"): 0.04, ("▁", "a", "b"): 0.006, ("▁", "ab"): 0.01}
     total = sum(ways.values())
-    counts = languages.expected_counts("ab", pieces, 2)
-    for piece in pieces:
-        assert counts[piece] == pytest.approx(sum(p for way, p in ways.items() if piece in way) / total)
-    model = languages.LanguageModel(["x"], {k: (p,) for k, p in pieces.items()}, 2)
-    assert model.word_scores("ab") == pytest.approx([np.log(total)])
+    pieces, values = languages.Pieces(list(chances)), np.array(list(chances.values()))
+    counts = languages.expected_counts(["ab", "b"], np.array([2.0, 0.0]), pieces, values)
+    assert counts == pytest.approx([2 * sum(p * way.count(piece) for way, p in ways.items()) / total for piece in chances])
+    model = languages.LanguageModel(["x"], pieces, values[:, None])
+    strange = 0.1 * languages.STRANGE_LETTER * 0.2  # the vocabulary lacks the first letter
+    assert model.word_scores(["ab", "éb", "b"])[:, 0] == pytest.approx(np.log([total, strange, 0.02]))
 
 
 def test_models_hold_on_unseen_documents(spark, data_root):
@@ -124,8 +125,10 @@ def test_models_hold_on_unseen_documents(spark, data_root):
     model = languages.learn_languages(docs.where(~unseen), sample_docs=60)
     found = languages.predict_languages(docs.where(unseen), model).join(docs, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
-    odd = {r.doc_id: r.lang_pred for r in languages.predict_languages(table(spark, [None, "", "12 !"]), model).collect()}
-    assert odd == {0: "und", 1: "und", 2: "und"}
+    odd = {r.doc_id: r.lang_pred for r in languages.predict_languages(table(spark, [None, "", "12 !", "² ½"]), model).collect()}
+    assert odd == {0: "und", 1: "und", 2: "und", 3: "und"}
+    nothing = languages.learn_languages(docs.where("false"))
+    assert {r.lang_pred for r in languages.predict_languages(table(spark, ["word", None]), nothing).collect()} == {"und"}
 
     rules = quality.learn_quality(docs, labels.where(~unseen))
     scored = quality.score_quality(docs.where(unseen), rules).join(labels, "doc_id")
