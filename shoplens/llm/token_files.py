@@ -15,6 +15,8 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import Memo
+from shoplens.llm.tables import MEMO_ENTRIES, Memo
 from shoplens.llm.words import text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,31 +32,47 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 INDEX_ROWS, STRIPE_BYTES = 1000, 64 << 20
 
 
-#: A letter before ASCII punctuation always ends a match of the tokenizer.
-CUT = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
+#: Bytes of text whose distinct words are encoded together.
+BLOCK_BYTES = 4 << 20
+#: A match of the tokenizer always ends between such a letter and punctuation.
+#: Other letters may turn into a letter and a mark, which joins what follows.
+CUT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
+#: Lower-case letters that no normalising changes.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
-def word_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a word (no white space) to its ids that remembers
-    words and their parts. Words of ASCII letters need no normalising and go
-    straight to the tokenizer's model."""
+@lru_cache(maxsize=1)  # the tasks of a Python worker share what it remembers
+def word_encoder(definition: str) -> Callable[[str], bytes]:
+    """A function from a word (no white space) to its packed ids that
+    remembers words and their parts.
+
+    The tokenizer must lower-case texts and split them at punctuation. Words
+    of plain letters need nothing else and go straight to its model.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     merge = tokenizer.model.tokenize
+    # The model sees each byte of a letter as a sign of its own.
+    signs = {code: tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0] for code in range(ord("ß"), 256) if chr(code).isalpha()}
 
-    def encode_part(part: str) -> np.ndarray:
-        if part.isascii() and part.isalpha():
-            return np.array([token.id for token in merge(part)], np.int32)
-        return np.array(tokenizer.encode(part, add_special_tokens=False).ids, np.int32)
+    def encode_part(part: str) -> bytes:
+        if PLAIN.fullmatch(part):
+            ids = [token.id for token in merge(part if part.isascii() else part.translate(signs))]
+        else:
+            ids = tokenizer.encode(part, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}i", *ids)
 
-    parts = Memo(encode_part)
+    parts = Memo(encode_part, MEMO_ENTRIES // 4)
 
-    def encode(word: str) -> np.ndarray:
+    def encode(word: str) -> bytes:
         if "<|" in word:  # may hold a special token
             return encode_part(word)
-        found = CUT.split(word.lower() if word.isascii() else word)
-        return parts[found[0]] if len(found) == 1 else np.concatenate([parts[p] for p in found])
+        lower = word.lower()
+        if PLAIN.fullmatch(lower):
+            return encode_part(lower)
+        found = CUT.split(word)
+        return parts[word] if len(found) == 1 else b"".join([parts[p.lower() if p.isascii() else p] for p in found])
 
     return Memo(encode).__getitem__
 
@@ -74,24 +92,23 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition)
-        end = np.array([end_id], np.int32)
         before = 0
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", BLOCK_BYTES):
                 words = pc.ascii_split_whitespace(block.column("text").cast(pa.large_string()).fill_null(""))
                 bounds = words.offsets.to_numpy()
                 distinct = words.flatten().dictionary_encode()
-                ids = [*map(encode, distinct.dictionary.to_pylist()), end]
+                ids = [*map(encode, distinct.dictionary.to_numpy(zero_copy_only=False)), pack("<i", end_id)]
                 # The end id stands behind the words of each text.
                 codes = np.insert(distinct.indices.to_numpy(), bounds[1:] - bounds[0], len(ids) - 1)
-                sizes = np.array([len(x) for x in ids])
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 firsts = np.cumsum(sizes) - sizes
                 took = sizes[codes]
                 stops = np.cumsum(took)
                 places = np.repeat(firsts[codes] - stops + took, took) + np.arange(stops[-1])
                 last = bounds[1:] - bounds[0] + np.arange(len(bounds) - 1)
                 offsets = np.concatenate([[0], stops[last]])
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(ids)[places]))
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")[places]))
                 n = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(before + offsets[:-1]), pa.array(n), lists], ["doc_id", "offset", "n_tokens", "ids"]

@@ -16,7 +16,7 @@ from shoplens.llm import byte_bpe, decontaminate, languages, near_dups, quality,
 SCHEMA = "doc_id long, text string, score string, id string"  # the last two clash with inner names
 ODD = [
     None, "", " ", "a  b   c ", " \n\n x", "don't WE'LL", "x y　z\x1c", "a▁b ▁", "<|endoftext|> <s>",
-    "İΣΣ ²x é", "🙂🙂 a\x00b", "x" * 3000, "नमस्ते दुनिया", "a" * 70 + " " * 30 + "b",
+    "İΣΣ ²x é É's don't! İ! \u0958! ÑANDÚ.", "🙂🙂 a\x00b", "x" * 3000, "नमस्ते दुनिया", "a" * 70 + " " * 30 + "b",
 ]
 
 
