@@ -14,9 +14,11 @@ components of these links.
    corrected for chance agreement, comes near the limit. Shingle sets decide.
    Each document's best pair comes first, then those that still lie between
    groups.
-5. Members of a bucket that are still outside its largest group are compared
-   with all documents of the other groups there, so no link between groups is
-   missed. Pairs inside a group could not change the result.
+5. A link that is still missing joins two groups of one bucket, so one of its
+   ends lies outside that bucket's largest group. Such documents look for
+   partners in other groups by their rarest shingles: similar sets must share
+   one of them, at a place and with sizes that leave room for enough others.
+   So members of a large bucket that only resemble each other never meet.
 
 Shingle sets are compared as 32-bit hashes: two sets of n shingles share about
 n * n / 2^32 by chance.
@@ -43,6 +45,8 @@ MINIMA = BANDS * ROWS
 SIGNATURE_WORDS = -(-MINIMA // 32)
 #: Five standard errors of the estimate at a similarity of 0.8.
 ESTIMATE_MARGIN = 0.155
+#: Entries of the table that orders shingles from rare to frequent.
+SLOTS = 1 << 20
 
 _rng = np.random.default_rng(20240101)
 _FACTOR = _rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -156,6 +160,102 @@ def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
+def _levels(sets: DataFrame) -> np.ndarray:
+    """How common shingles are, on a coarse scale, by the low bits of their hash.
+
+    The table has a fixed size. It only orders shingles: where unlike ones
+    share an entry, more pairs meet, but none is missed.
+    """
+    slot = F.explode("shingles").alias("shingle")
+    counts = sets.select(slot).groupBy(F.col("shingle").bitwiseAND(SLOTS - 1).alias("slot")).count().toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[counts["slot"].to_numpy()] = 4 * np.log2(counts["count"].to_numpy()) + 1
+    return levels
+
+
+def _set_blocks(batches: Iterator[pa.RecordBatch], limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``limit`` shingles each."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + limit, side="right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def _first_shingles(batches: Iterator[pa.RecordBatch], levels: np.ndarray, min_percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in _set_blocks(batches):
+        lists = batch.column("shingles")
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((values, levels[values & (SLOTS - 1)], row))
+        place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        left = sizes[row] - place
+        keep = 100 * left >= min_percent * sizes[row]
+        rows = pa.array(row[keep])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id").take(rows),
+                batch.column("group").take(rows),
+                pa.array(sizes[row[keep]]),
+                pa.array(values[order][keep]),
+                pa.array(left[keep]),
+            ],
+            ["id", "group", "n", "shingle", "left"],
+        )
+
+
+def _rare_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as may be missing from a similar one.
+
+    ``left`` counts the shingles from this one to the end of its set, in the
+    common order from rare to frequent.
+    """
+    levels = _levels(sets)
+    return settle(
+        sets.mapInArrow(
+            lambda batches: _first_shingles(batches, levels, min_percent),
+            "id long, group long, n long, shingle int, left long",
+        )
+    )
+
+
+def _size_class(n: Column) -> Column:
+    """Sizes in steps of a twentieth."""
+    return F.floor(F.log(n) / F.log(F.lit(1.05)))
+
+
+def _meetings(some: DataFrame, others: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may share enough shingles.
+
+    At the first shingle that two sets share, the rest of either must still
+    hold all that they need to have in common. This bounds the partner's size,
+    so shingles are matched by size class too.
+    """
+    n, left = F.col("n"), F.col("left")
+    lowest = F.ceil(n * min_percent / 100)
+    highest = F.least(F.floor(n * 100 / min_percent), F.floor(left * (100 + min_percent) / min_percent) - n)
+    seeking = some.where(highest >= lowest).withColumn(
+        "class", F.explode(F.sequence(_size_class(lowest), _size_class(highest)))
+    )
+    room = F.least("left_a", "left_b") * (100 + min_percent) >= min_percent * (F.col("n_a") + F.col("n_b"))
+    return (
+        _named(seeking, "_a")
+        .join(
+            _named(others.withColumn("class", _size_class(n)), "_b"),
+            (F.col("shingle_a") == F.col("shingle_b"))
+            & (F.col("class_a") == F.col("class_b"))
+            & (F.col("group_a") != F.col("group_b"))
+            & room,
+        )
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .distinct()
+    )
+
+
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Groups after some more links."""
     if links.isEmpty():
@@ -238,22 +338,16 @@ def near_duplicates(
         .where("n > 1")
         .select("band", F.col("top.group").alias("main"))
     )
-    outside = settle(
-        placed.join(largest, "band")
-        .where("group <> main")
-        .select("band", "main", F.col("id").alias("a"), F.col("group").alias("home"))
-        .join(of_band.select("band", "group"), "band")
-        .where("group = main or group < home")  # each pair of groups from one side
-        .select("a", "group")
-        .distinct()
-    )
-    full = sets.join(signed, "id")
-    bridge = F.when(estimate < least, False).otherwise(_similar(min_percent))
-    bridges = settle(
-        outside.join(_named(full, "_a"), F.col("a") == F.col("id_a"))
-        .alias("one")
-        .join(_named(full.join(groups, "id", "left").select("id", "signature", "shingles", group), "_b"), (F.col("group") == F.col("group_b")) & bridge)
-        .select("a", F.col("id_b").alias("b"))
+    outside = placed.join(largest, "band").where("group <> main").select("id").distinct()
+    rare = _rare_shingles(sets.join(groups, "id", "left").select("id", "shingles", group), min_percent)
+    meetings = settle(_meetings(rare.join(outside, "id", "left_semi"), rare, min_percent))
+    bridges = _confirm(
+        meetings.join(_named(signed, "_a"), F.col("a") == F.col("id_a"))
+        .join(_named(signed, "_b"), F.col("b") == F.col("id_b"))
+        .where(estimate >= least)
+        .select("a", "b"),
+        sets,
+        min_percent,
     )
     groups = _joined(groups, bridges)
 

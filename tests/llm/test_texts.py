@@ -82,6 +82,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dups.near_duplicates(table(spark, [])).isEmpty()
 
 
+def test_only_promising_sets_meet_and_no_link_is_missed(spark):
+    rng = random.Random(6)
+    sets = []
+    for _ in range(150):  # copies of one set with up to three tenths replaced, of unlike sizes
+        kept = rng.sample(range(100), 100 - rng.randrange(31))
+        sets.append(sorted(kept + [rng.randrange(1000, 1 << 30) for _ in range(100 - len(kept) - rng.randrange(-3, 3))]))
+    rows = [(i, s, i % 140) for i, s in enumerate(sets)]
+    rare = near_dups._rare_shingles(spark.createDataFrame(rows, "id long, shingles array<int>, group long"), 80)
+    met = {(r.a, r.b) for r in near_dups._meetings(rare, rare, 80).collect()}
+    pairs = [(a, b) for a, b in itertools.permutations(range(150), 2) if a % 140 != b % 140]
+    similar = {(a, b) for a, b in pairs if 5 * len({*sets[a]} & {*sets[b]}) >= 4 * len({*sets[a], *sets[b]})}
+    assert similar and similar <= met < set(pairs)
+    assert len(met) < len(pairs) / 2
+
+
 def test_every_two_replaced_words_are_survived():
     words = np.arange(decontaminate.WINDOW, dtype=np.uint64)
     bounds = np.array([0, len(words)])
