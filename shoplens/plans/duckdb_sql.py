@@ -411,7 +411,61 @@ SELECT step, pair_count,
 FROM counted"""
 
 # Every query above, by the name of the Spark query it checks.
+DAILY_TOP_KEYWORDS = "WITH" + _CLEAN_RANGE + """,
+counts AS (
+  SELECT date, search_keyword, count(DISTINCT user_id) AS user_count, count(*) AS search_count
+  FROM clean WHERE search_keyword IS NOT NULL GROUP BY ALL
+)
+SELECT date,
+       row_number() OVER (PARTITION BY date ORDER BY user_count DESC, search_count DESC, search_keyword) AS rank,
+       search_keyword, user_count, search_count
+FROM counts QUALIFY rank <= 10"""
+
+USER_RETENTION_JOB = "WITH" + _CLEAN_RANGE + """,
+firsts AS (SELECT user_id, min(date) AS cohort_date FROM clean WHERE user_id IS NOT NULL GROUP BY user_id),
+sizes AS (SELECT cohort_date, count(*) AS users FROM firsts GROUP BY cohort_date)
+SELECT cohort_date, date - cohort_date AS day_number, count(DISTINCT user_id) AS active_users,
+       count(DISTINCT user_id) / any_value(users) AS retention
+FROM clean JOIN firsts USING (user_id) JOIN sizes USING (cohort_date)
+GROUP BY cohort_date, day_number"""
+
+CITY_TOP_PRODUCTS_JOB = "WITH" + _CLEAN_RANGE + "," + _LOADED_PRODUCTS + """,
+ranked AS (
+  SELECT city_id, click_product_id AS product_id, count(*) AS click_count,
+         row_number() OVER (PARTITION BY city_id ORDER BY count(*) DESC, click_product_id) AS rank
+  FROM clean WHERE city_id IS NOT NULL AND click_product_id IS NOT NULL GROUP BY city_id, click_product_id
+)
+SELECT r.city_id, r.rank, r.product_id, r.click_count, l.product_name, l.product_status
+FROM ranked r LEFT JOIN loaded_products l ON r.product_id = l.product_id
+WHERE r.rank <= 3"""
+
+CATEGORY_FUNNEL_JOB = "WITH" + _CLEAN_RANGE + """,
+clicked AS (
+  SELECT session_id, click_category_id AS category_id, min(action_time) AS first_click
+  FROM clean WHERE action_time IS NOT NULL AND click_category_id IS NOT NULL GROUP BY ALL
+),
+ordered AS (
+  SELECT c.session_id, c.category_id, min(a.action_time) AS first_order
+  FROM clicked c JOIN clean a ON a.session_id = c.session_id AND a.action_time >= c.first_click
+                              AND list_contains(a.order_category_ids, c.category_id)
+  GROUP BY ALL
+),
+paid AS (
+  SELECT DISTINCT o.session_id, o.category_id
+  FROM ordered o JOIN clean a ON a.session_id = o.session_id AND a.action_time >= o.first_order
+                              AND list_contains(a.pay_category_ids, o.category_id)
+)
+SELECT category_id, count(*) AS clicked_sessions, count(o.first_order) AS ordered_sessions,
+       count(p.session_id) AS paid_sessions, count(o.first_order) / count(*) AS order_rate,
+       count(p.session_id) / nullif(count(o.first_order), 0) AS pay_rate
+FROM clicked LEFT JOIN ordered o USING (session_id, category_id) LEFT JOIN paid p USING (session_id, category_id)
+GROUP BY category_id"""
+
 ORACLES = {
+    "daily_top_keywords": DAILY_TOP_KEYWORDS,
+    "user_retention_job": USER_RETENTION_JOB,
+    "city_top_products_job": CITY_TOP_PRODUCTS_JOB,
+    "category_funnel_job": CATEGORY_FUNNEL_JOB,
     "scan_actions_by_date": SCAN_ACTIONS_BY_DATE,
     "scan_relative_day": SCAN_RELATIVE_DAY,
     "scan_users": SCAN_USERS,

@@ -15,6 +15,7 @@ PLAN_MODULES = [
     "shoplens.plans.records",
     "shoplens.plans.ads",
     "shoplens.plans.pages",
+    "shoplens.plans.trends",
     "shoplens.plans.jobs",
     "shoplens.streaming.ad_stream",
 ]
