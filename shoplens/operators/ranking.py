@@ -25,9 +25,9 @@ def global_rank(
     """``df`` with ``rank_name`` = 1, 2, ... in ``order``, which must be total."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, *order)
+        # Without a fixed count, adaptive execution merges small partitions.
+        (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

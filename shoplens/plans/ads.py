@@ -43,8 +43,12 @@ def ad_user_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct users per UTC event date and ad."""
-    return ads.daily_reach_approx(ads.parse_ad_clicks(_messages(spark, data_dir)))
+    """Approximate distinct users per UTC event date and ad.
+
+    Messages stored twice are not removed first: a sketch ignores repeats.
+    """
+    use_utc(spark)
+    return ads.daily_reach_approx(ads.parse_ad_clicks(tables.read_ad_click_log(spark, data_dir)))
 
 
 def convert_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens import params as P
@@ -28,38 +28,35 @@ from shoplens.operators.records import encode_profile_records
 from shoplens.plans.base import clean_actions, kept_sessions, profiles
 from shoplens.plans.categories import new_task_id, tag_with_task_id
 from shoplens.plans.sampling import draw_sample
-from shoplens.runtime import run_folder, use_utc
+from shoplens.runtime import checkpoint_root, run_folder, use_utc
 from shoplens.sources import tables
 from shoplens.sources.adtopic import KafkaTopic, TextFolder, publish_lines
 from shoplens.sources.relational import (
     JdbcTable,
     ParquetTable,
     Target,
-    append_table,
+    append_new_rows,
     overwrite_table,
     read_table,
 )
 from shoplens.sources.versions import read_latest, read_latest_partitions, write_version
 
-# Declared column types for Spark-created JDBC tables (variable-length text).
-TOP_CATEGORY_COLUMN_TYPES = "task_id VARCHAR(64)"
-SESSION_EXTRACT_COLUMN_TYPES = (
-    "task_id VARCHAR(64), session_id VARCHAR(64), start_time VARCHAR(19), "
-    "search_keywords VARCHAR(8000), click_category_ids VARCHAR(8000)"
-)
-
 TOP_CATEGORY_COLUMNS = ["task_id", "category_id", "click_count", "order_count", "pay_count"]
 SESSION_EXTRACT_COLUMNS = ["task_id", "session_id", "start_time", "search_keywords", "click_category_ids"]
 
 
 def jdbc_top_category_table(url: str, properties: dict, table: str = "top10_category") -> JdbcTable:
-    """The relational top-ten category table, text columns as VARCHAR."""
-    return JdbcTable(url, table, properties, column_types=TOP_CATEGORY_COLUMN_TYPES)
+    """The relational top-ten category table.
+
+    Spark creates text columns as the database's unbounded text type, so no
+    id is cut.
+    """
+    return JdbcTable(url, table, properties)
 
 
 def jdbc_session_extract_table(url: str, properties: dict, table: str = "session_extract") -> JdbcTable:
-    """The relational session sample table, text columns as VARCHAR."""
-    return JdbcTable(url, table, properties, column_types=SESSION_EXTRACT_COLUMN_TYPES)
+    """The relational session sample table, with unbounded text columns."""
+    return JdbcTable(url, table, properties)
 
 
 def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -99,6 +96,7 @@ def session_stat_job(
     actions = clean_actions(spark, data_dir, task)
     # The kept sessions feed two outputs; checkpoint the narrow columns both
     # need so the session roll-up runs once.
+    checkpoint_root(spark)
     kept = (
         kept_sessions(spark, data_dir, task, actions)
         .select("session_id", "visit_length", "step_length")
@@ -162,7 +160,11 @@ def session_sample_job(
     seed: int = P.DEFAULT_SEED,
     target: Target | None = None,
 ) -> DataFrame:
-    """Draw the task's hour-stratified sample once and append it."""
+    """Draw the task's hour-stratified sample once and append it.
+
+    Sessions already stored under ``task_id`` are not added again, so a run can
+    be repeated after a failure.
+    """
     use_utc(spark)
     task = P.TaskParams.from_json(task_json)
     if budget < 0:
@@ -170,7 +172,7 @@ def session_sample_job(
     run_id = task_id or new_task_id()
     sample = draw_sample(kept_sessions(spark, data_dir, task), budget, seed)
     target = _target(spark, target, "session_sample", "session_extract")
-    append_table(session_extract_rows(sample, run_id), target)
+    append_new_rows(spark, session_extract_rows(sample, run_id), target, ["task_id", "session_id"])
     return read_table(spark, target).where(F.col("task_id") == run_id).select(*SESSION_EXTRACT_COLUMNS)
 
 
@@ -212,17 +214,40 @@ def page_conversion_job(
     return read_latest(spark, path).select("task_id", "step", "pair_count", "rate")
 
 
+# Characters that an exported line may not hold, the escape character first.
+_ESCAPES = {"\\": "\\x5C", "\n": "\\x0A", "\r": "\\x0D"}
+
+
+def _on_one_line(text: Column) -> Column:
+    for char, escape in _ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit(escape))
+    return text
+
+
+def _with_line_breaks(text: Column) -> Column:
+    for char, escape in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(char))
+    return text
+
+
 def profile_export_job(
     spark: SparkSession, data_dir: str, task_json: str = P.DEFAULT_TASK_JSON, out_dir: str | None = None
 ) -> DataFrame:
     """Session profiles of the task's dates (no filter) as text records, one
-    line per session."""
+    line per session.
+
+    Backslashes and line breaks inside a record are written as ``\\x5C``,
+    ``\\x0A`` and ``\\x0D``, so that a record never spans lines; the returned
+    records hold them again.
+    """
     task = P.TaskParams.from_json(task_json)
     dates_only = P.TaskParams(start_date=task.start_date, end_date=task.end_date)
     path = _folder(spark, out_dir, "profile_export")
-    lines = encode_profile_records(profiles(spark, data_dir, dates_only)).select(F.col("record").alias("value"))
+    lines = encode_profile_records(profiles(spark, data_dir, dates_only)).select(
+        _on_one_line(F.col("record")).alias("value")
+    )
     write_version(lines, path, fmt="text")
-    lines = read_latest(spark, path, fmt="text")
+    lines = read_latest(spark, path, fmt="text").select(_with_line_breaks(F.col("value")).alias("value"))
     first = F.substring_index(F.col("value"), "|", 1)
     return lines.select(
         F.substr(first, F.lit(len("sessionid=") + 1)).alias("session_id"), F.col("value").alias("record")

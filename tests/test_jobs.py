@@ -51,6 +51,8 @@ def test_session_sample_appends(spark, folder):
     assert {r.session_id for r in first} == {r.session_id for r in second}
     stored = read_table(spark, target).collect()
     assert sorted({r.task_id for r in stored}) == ["t1", "t2"] and len(stored) == 6
+    again = jobs.session_sample_job(spark, folder, EXAMPLE_TASK, task_id="t2", budget=3, target=target).collect()
+    assert sorted(again) == sorted(second) and read_table(spark, target).count() == 6
     s1 = [r for r in first if r.session_id == "s1"]
     if s1:
         assert (s1[0].start_time, s1[0].search_keywords, s1[0].click_category_ids) == (
@@ -114,6 +116,16 @@ def test_profile_export_writes_one_line_per_session(spark, folder):
     assert read_latest(spark, out, fmt="text").count() == 4
 
 
+def test_exported_records_keep_line_breaks_on_one_line(spark):
+    word = "a\nb\r\nc\\x0A\\"
+    data = write_tables(
+        spark, user_visit_action=[action("s1", 1, "2020-01-13 01:00:00", keyword=word)], user_info=[user(1, 20)])
+    out = tempfile.mkdtemp(prefix="export-")
+    rows = jobs.profile_export_job(spark, data, EXAMPLE_TASK, out).collect()
+    assert [r.session_id for r in rows] == ["s1"] and f"|searchwords={word}|" in rows[0].record
+    assert read_latest(spark, out, fmt="text").count() == 1
+
+
 def test_reloading_some_dates_replaces_only_those(spark):
     first = write_tables(spark, user_visit_action=[
         action("s1", 1, "2020-01-13 01:00:00"), action("s2", 1, "2020-01-14 01:00:00", date="2020-01-14")])
