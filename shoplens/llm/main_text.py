@@ -3,8 +3,9 @@
 Menus, adverts, forms and the like go first. Each remaining paragraph then
 earns points for its length and commas and passes them to its ancestors, the
 full amount to the nearest and less to those further up. Points are discounted
-by the share of text that stands in links. The best container is the article,
-together with siblings that score well enough beside it.
+by the share of text that stands in links. The best container is the article.
+On pages that mark no article, the text around that container belongs to it as
+well, up to the element that also holds the menus and footers of the page.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,13 @@ ASIDE = frozenset(
     " menu modal nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Tags and words of what surrounds the content of a page, and words of what belongs to an article instead.
+FURNITURE = frozenset("banner contentinfo footer header masthead menu nav navbar navigation sidebar".split())
+ARTICLE_PARTS = frozenset("article entry post story".split())
+#: Elements that hold text of an article wherever they stand.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
+#: Text with a larger share in links is a list of links.
+MOST_LINKED = 1 / 3
 COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
 #: An opening tag ends an open element of these kinds, as their end tags may be left out.
 ENDS = {
@@ -45,14 +54,16 @@ FENCES = {"ul", "ol", "table", "dl", "select"}
 
 
 class Element:
-    """``parts`` holds text and elements in page order."""
+    """``parts`` holds text and elements in page order; ``is_frame`` tells
+    whether menus, footers and the like stood directly in the element."""
 
-    __slots__ = ("tag", "words", "hidden", "parent", "parts", "score", "has_article")
+    __slots__ = ("tag", "words", "hidden", "parent", "parts", "score", "has_article", "is_frame")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
-        self.tag, self.parent, self.parts, self.score, self.has_article = tag, parent, [], 0.0, False
+        self.tag, self.parent, self.parts, self.score = tag, parent, [], 0.0
+        self.has_article = self.is_frame = False
         names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role"))
-        self.words = set(re.split(r"[^a-z0-9]+", names.lower())) if names.strip() else set()
+        self.words = set(re.findall(r"[a-z0-9]+", names.lower()))
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
 
@@ -115,7 +126,7 @@ def is_aside(node: Element) -> bool:
     if node.tag in ARTICLES or node.has_article:
         return False
     if node.tag == "header" or "header" in node.words:
-        return not any(above.tag in ARTICLES for above in node.ancestors())
+        return not node.words & ARTICLE_PARTS and not any(above.tag in ARTICLES for above in node.ancestors())
     return bool(node.words & ASIDE)
 
 
@@ -139,7 +150,13 @@ def _prune(root: Element) -> None:
     stack = [root]
     while stack:
         node = stack.pop()
-        node.parts = [p for p in node.parts if isinstance(p, str) or not is_aside(p)]
+        kept = []
+        for part in node.parts:
+            if isinstance(part, str) or not is_aside(part):
+                kept.append(part)
+            elif (part.tag in FURNITURE or part.words & FURNITURE) and not part.words & ARTICLE_PARTS:
+                node.is_frame = True
+        node.parts = kept
         stack.extend(p for p in node.parts if not isinstance(p, str))
 
 
@@ -175,6 +192,54 @@ def _score(root: Element) -> None:
         node.score *= 1 - linked.get(node, 0) / max(length.get(node, 0), 1)
 
 
+def _few_links(run: list[Element | str]) -> bool:
+    """Whether there is text, and most of it outside links."""
+    size = linked = in_link = 0
+    for node in run:
+        if isinstance(node, str):
+            size += len(node.strip())
+            continue
+        in_link = int(node.tag == "a")
+        for kind, part, _ in _walk(node):
+            if kind == "text":
+                size += len(part.strip())
+                linked += len(part.strip()) if in_link else 0
+            elif part.tag == "a" and part is not node:
+                in_link += 1 if kind == "start" else -1
+    return size > 0 and linked <= MOST_LINKED * size
+
+
+def _belongs(run: list[Element | str], best: Element, node: Element) -> bool:
+    """Whether ``run`` is part of the article that ``node``, beside it, holds."""
+    first = run[0]
+    if isinstance(first, Element) and first.tag == "h1":  # titles often link to their own page
+        return True
+    if not (node.is_frame or node.parent.is_frame):
+        return _few_links(run)
+    if isinstance(first, str) or first.tag not in BLOCKS:
+        return False
+    if first.score >= max(10, best.score / 5):
+        return True
+    alike = first.tag == node.tag and (first.words & node.words or first.words == node.words)
+    return bool(first.tag in PROSE or alike) and _few_links(run)
+
+
+def _whole_article(best: Element) -> Element:
+    """The outermost element of the article around ``best``, left with only
+    what belongs to it."""
+    node, done = best, False
+    while node.parent and not done:
+        around = node.parent
+        # Blocks stand alone; text and inline elements between them form one paragraph.
+        runs = [
+            list(run) for _, run in groupby(around.parts, lambda p: id(p) if isinstance(p, Element) and p.tag in BLOCKS else 0)
+        ]
+        around.parts = [part for run in runs if node in run or _belongs(run, best, node) for part in run]
+        done = node.is_frame or around.is_frame
+        node = around
+    return node
+
+
 def _blocks(nodes: list[Element | str]) -> list[str]:
     out: list[str] = []
     now: list[str] = []
@@ -220,8 +285,8 @@ def main_text(html: str | None) -> str:
         best = next((node for node in articles if node.tag == "article"), articles[0])
     elif best.score == 0:
         best = next((node for node in nodes if node.tag in ARTICLES), root)
-    if not best.parent:
-        return "\n".join(_blocks([best]))
+    if not best.parent or not articles and best.tag not in ARTICLES:
+        return "\n".join(_blocks([_whole_article(best)]))
     least = max(10, best.score / 5)
     beside = [p for p in best.parent.parts if p is best or (isinstance(p, Element) and p.score >= least)]
     return "\n".join(_blocks(beside))

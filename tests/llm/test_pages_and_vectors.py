@@ -22,6 +22,19 @@ def test_only_the_article_is_kept():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_text_around_the_best_container_is_kept():
+    long = "A long paragraph, with commas, that tells a made-up story at some length. " * 4
+    story = f"<div class=entry><p>{long}<p>{long}<p>{long}</div>"
+    body = "\n".join([long.strip()] * 3)
+    assert main_text(f"<div class=post><h1>Title</h1><p>Lead</p>{story}</div>") == f"Title\nLead\n{body}"
+    page = f"""<div id=page><div class=nav><a href=/>Home</a></div><div id=logo>Site</div>
+    <div class=post><div class=post-header><h2>Title</h2></div>Bare <b>lead</b> text.
+    <div class=columns>{story}<div class=more><h3>Method</h3><p>Short.</div></div>
+    <div class=tags><a href=/a>One</a>, <a href=/b>two</a></div></div>
+    <div class=bottom><p>All rights reserved.</div><div class=footer>Us</div></div>"""
+    assert main_text(page) == f"Title\nBare lead text.\n{body}\nMethod\nShort."
+
+
 def test_archives_round_trip(spark):
     long = "<p>ü</p>" * 50
     pages = [(3, "http://a/ b", long), (1, None, long), (2, "u", None), (4, "u", "short"), (5, "u", "short")]
