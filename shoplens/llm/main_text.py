@@ -44,6 +44,8 @@ PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre blockquote".split())
 #: Text with a larger share in links is a list of links.
 MOST_LINKED = 1 / 3
 COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
+#: Names that tell whether an article may be commented, not that an element is a comment.
+COMMENT_STATE = re.compile(r"\bcomments?[-_]+(?:status[-_]+)?(?:open|opened|closed|enabled|disabled|allowed|off|on)\b")
 #: An opening tag ends an open element of these kinds, as their end tags may be left out.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -55,15 +57,17 @@ FENCES = {"ul", "ol", "table", "dl", "select"}
 
 class Element:
     """``parts`` holds text and elements in page order; ``is_frame`` tells
-    whether menus, footers and the like stood directly in the element."""
+    whether menus, footers and the like stood directly in the element, and
+    ``leads`` whether it is or holds the page's first article. ``size`` is the
+    length of its text outside controls, scripts and the like."""
 
-    __slots__ = ("tag", "words", "hidden", "parent", "parts", "score", "has_article", "is_frame")
+    __slots__ = ("tag", "words", "hidden", "parent", "parts", "score", "size", "has_article", "leads", "is_frame")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
-        self.tag, self.parent, self.parts, self.score = tag, parent, [], 0.0
-        self.has_article = self.is_frame = False
+        self.tag, self.parent, self.parts, self.score, self.size = tag, parent, [], 0.0, 0
+        self.has_article = self.leads = self.is_frame = False
         names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role"))
-        self.words = set(re.findall(r"[a-z0-9]+", names.lower()))
+        self.words = set(re.findall(r"[a-z0-9]+", COMMENT_STATE.sub("", names.lower())))
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
 
@@ -80,6 +84,8 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", {}, None)
+        self.has_form = False
+        self.led: set[str] = set()
 
     def _end(self, tags: set[str] | frozenset[str], fences: set[str]) -> None:
         node = self.at
@@ -101,8 +107,15 @@ class TreeBuilder(HTMLParser):
         node = Element(tag, dict(attrs), self.at)
         self.at.parts.append(node)
         if tag in ARTICLES:
+            # The comments of a page, which may be articles too, follow what they are about.
+            leads = tag not in self.led and "comment" not in node.words
+            if leads:
+                self.led.add(tag)
+                node.leads = True
             for above in node.ancestors():
                 above.has_article = True
+                above.leads |= leads
+        self.has_form |= tag == "form"
         if tag not in EMPTY:
             self.at = node
 
@@ -119,9 +132,24 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def _wraps_content(form: Element) -> bool:
+    """Whether a form holds the article, or most text of the article or page
+    that it stands in, rather than fields to fill in."""
+    if form.has_article:
+        return True
+    around = form
+    while around.parent and around.tag not in ARTICLES:
+        around = around.parent
+    return (around.tag in ARTICLES or not around.has_article) and 2 * form.size > around.size
+
+
 def is_aside(node: Element) -> bool:
     """Whether an element is no part of any article."""
-    if node.tag in NEVER or node.hidden or node.words & COMMENTS:
+    if node.hidden or node.words & COMMENTS and not node.leads:
+        return True
+    if node.tag == "form":
+        return not _wraps_content(node)
+    if node.tag in NEVER or node.tag == "label" and any(above.tag == "form" for above in node.ancestors()):
         return True
     if node.tag in ARTICLES or node.has_article:
         return False
@@ -146,6 +174,15 @@ def _walk(node: Element) -> Iterator[tuple[str, Element | str, Element]]:
             stack.append((part, iter(part.parts)))
 
 
+def _measure(root: Element) -> None:
+    """Set the ``size`` of all elements."""
+    for kind, part, parent in _walk(root):
+        if kind == "text":
+            parent.size += len(part.strip())
+        elif kind == "end" and part.parent and (part.tag == "form" or part.tag not in NEVER):
+            part.parent.size += part.size
+
+
 def _prune(root: Element) -> None:
     stack = [root]
     while stack:
@@ -276,6 +313,8 @@ def main_text(html: str | None) -> str:
     builder.feed(html)
     builder.close()
     root = builder.root
+    if builder.has_form:
+        _measure(root)
     _prune(root)
     _score(root)
     nodes = [part for kind, part, _ in _walk(root) if kind == "start"]

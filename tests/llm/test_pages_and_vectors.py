@@ -35,6 +35,19 @@ def test_text_around_the_best_container_is_kept():
     assert main_text(page) == f"Title\nBare lead text.\n{body}\nMethod\nShort."
 
 
+def test_wrappers_lose_only_their_controls_and_comments():
+    form = "<form id=page><div><label>Search</label><input></div><div class=menu>Home</div>{}<select><option>x</select></form>"
+    for article in ("<article><h1>Head</h1><p>One, two.</article>", "<div><h1>Head</h1><p>One, two.</div>"):
+        assert main_text(form.format(article)) == "Head\nOne, two."
+    assert main_text("<main>" + form.format("<p>One, two.") + "</main>") == "One, two."
+    reply = "<div id=comments><article class=comment-body><p>Nice, nice, nice, made-up reply</p></article></div>"
+    for name in ("post comments-open", "post comments", "post comment-status-closed"):
+        assert main_text(f"<article class='{name}'><p>One, two.</p>{reply}</article>{reply}") == "One, two."
+    assert main_text(f"<div class=with-comments><article><p>One, two.</p></article>{reply}</div>") == "One, two."
+    assert main_text(f"<div class='post comments-open'><p>One, two.</p>{reply}</div>") == "One, two."
+    assert main_text("<article><p>One, two.</article><form><p>" + "Write to us, please. " * 9 + "</form>") == "One, two."
+
+
 def test_archives_round_trip(spark):
     long = "<p>ü</p>" * 50
     pages = [(3, "http://a/ b", long), (1, None, long), (2, "u", None), (4, "u", "short"), (5, "u", "short")]
