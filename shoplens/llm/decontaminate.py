@@ -3,19 +3,20 @@
 An item leaks into a document when ``WINDOW`` consecutive words of the item
 stand in the document one after another with at most ``SUBSTITUTIONS`` of them
 replaced. Items of ``SHORTEST`` to ``WINDOW`` - 1 words must stand there whole
-with at most one word replaced; shorter items cannot be told from chance and
-take no part. Words are compared without regard to the case of A-Z.
+with at most one word replaced, shorter items word for word. Words are compared
+without regard to the case of A-Z.
 
 Each mask hashes the words at its 1-positions and ignores those at its
 0-positions. The four masks were chosen so that at least one of them misses
-every possible set of replaced words. Documents first meet a bit table of the
+every possible set of replaced words. Items shorter than ``SHORTEST`` have one
+seed, the hash of all their words. Documents first meet a bit table of the
 items' seeds whose size is fixed; survivors are joined to the seeds
 themselves, and each alignment found is checked word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,25 @@ from shoplens.llm.words import mix, text_blocks, word_hashes
 
 WINDOW, SUBSTITUTIONS, SHORTEST = 13, 2, 10
 MASKS = ("1100110011", "101011011", "1011000111", "111010101")
+#: The masks of items of 1, 2, ... ``SHORTEST`` - 1 words follow the others.
+_ALL_MASKS = (*MASKS, *("1" * n for n in range(1, SHORTEST)))
+#: The fewest words of an item that mark a document as contaminated: shorter
+#: phrases stand in many documents that never saw the benchmark.
+TELLING_WORDS = 5
 #: The bit table has 2^24 bits (2 MB) for any number of benchmark items.
 TABLE_BITS = 24
 
 _LOW = np.uint64((1 << TABLE_BITS) - 1)
 
 
-def seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def seeds(
+    words: np.ndarray, bounds: np.ndarray, numbers: Iterable[int] = range(len(MASKS))
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the hashes at all places where it fits into a text,
     with the index of the first word."""
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words))
-    for number, mask in enumerate(MASKS):
+    for number in numbers:
+        mask = _ALL_MASKS[number]
         at = np.flatnonzero(left >= len(mask))
         total = np.full(len(at), number, np.uint64)
         for k, bit in enumerate(mask):
@@ -46,6 +55,20 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield mix(total), at
 
 
+def _whole_mask(n_words: int) -> int:
+    """The number of the mask that covers a short item."""
+    return len(MASKS) + n_words - 1
+
+
+def _last_of_each(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where each text has each of its hashes for the last time."""
+    order = np.lexsort((hashes, text))
+    hashes, text = hashes[order], text[order]
+    last = np.ones(len(order), bool)
+    last[:-1] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    return order[last]
+
+
 def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two places of a seed in the bit table."""
     return (hashes & _LOW).astype(np.int64), ((hashes >> np.uint64(32)) & _LOW).astype(np.int64)
@@ -55,15 +78,16 @@ def _is_set(table: np.ndarray, bit: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _items(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch, "text"):
             words, bounds = word_hashes(block.column("text"))
             for i, item in enumerate(block.column("id").to_pylist()):
                 own = words[bounds[i] : bounds[i + 1]]
-                if len(own) < SHORTEST:
+                if len(own) < max(min_words, 1):
                     continue
-                found = list(seeds(own, np.array([0, len(own)])))
+                numbers = range(len(MASKS)) if len(own) >= SHORTEST else [_whole_mask(len(own))]
+                found = list(seeds(own, np.array([0, len(own)]), numbers))
                 hashes = np.concatenate([h for h, _ in found])
                 places = np.concatenate([at for _, at in found])
                 yield pa.RecordBatch.from_pylist(
@@ -97,16 +121,18 @@ def _bit_table(items: DataFrame) -> np.ndarray:
     return table
 
 
-def _suspects(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _suspects(batches: Iterator[pa.RecordBatch], table: np.ndarray, numbers: list[int]) -> Iterator[pa.RecordBatch]:
     """Documents with seeds that the bit table knows, with their words."""
     for batch in batches:
         for block in text_blocks(batch, "text"):
             words, bounds = word_hashes(block.column("text"))
             hits, places = [], []
-            for hashes, at in seeds(words, bounds):
+            for number, (hashes, at) in zip(numbers, seeds(words, bounds, numbers), strict=True):
                 one, two = _bits(hashes)
                 known = np.flatnonzero(_is_set(table, one))
                 known = known[_is_set(table, two[known])]
+                if number >= len(MASKS):  # a short phrase may stand in a text very often
+                    known = known[_last_of_each(hashes[known], np.searchsorted(bounds, at[known], side="right"))]
                 hits.append(hashes[known])
                 places.append(at[known])
             hits, places = np.concatenate(hits), np.concatenate(places)
@@ -135,7 +161,7 @@ def overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, i
     """
     first, last = max(0, -shift), min(len(item), len(text) - shift)
     window = min(WINDOW, len(item))
-    allowed = SUBSTITUTIONS if window == WINDOW else 1
+    allowed = SUBSTITUTIONS if window == WINDOW else int(window >= SHORTEST)
     if last - first < window:
         return None
     equal = np.concatenate([[0], np.cumsum(text[first + shift : last + shift] == item[first:last])])
@@ -170,25 +196,29 @@ def benchmark_overlaps(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_col: str = "text",
+    min_words: int = 1,
 ) -> DataFrame:
     """List which documents hold which benchmark items.
 
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``doc_word`` and ``item_word`` (where the longest overlap starts),
     ``n_words`` (its length) and ``n_equal`` (words not replaced). Documents
-    without any are absent. Null or empty texts hold nothing; an empty
-    benchmark or document table gives an empty result; repeated rows change
-    nothing; other columns are ignored.
+    without any are absent. Items of fewer than ``min_words`` words take no
+    part. Null or empty texts hold nothing; an empty benchmark or document
+    table gives an empty result; repeated rows change nothing; other columns
+    are ignored.
     """
     items = settle(
         benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).mapInArrow(
-            _items, "item_id long, item_words array<long>, seeds array<long>, places array<long>"
+            lambda batches: _items(batches, min_words), "item_id long, item_words array<long>, seeds array<long>, places array<long>"
         )
     )
     table = _bit_table(items)
+    short = items.select(F.size("item_words").alias("n")).where(F.col("n") < SHORTEST).distinct().collect()
+    numbers = [*range(len(MASKS)), *sorted(_whole_mask(row["n"]) for row in short)]
     suspects = settle(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            lambda batches: _suspects(batches, table),
+            lambda batches: _suspects(batches, table, numbers),
             "doc_id long, doc_words array<long>, seeds array<long>, places array<long>",
         )
     )
@@ -207,7 +237,9 @@ def benchmark_overlaps(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove the documents that hold a benchmark item."""
-    found = benchmark_overlaps(docs, benchmark, id_col=id_col, text_col=text_col)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = TELLING_WORDS
+) -> DataFrame:
+    """Remove the documents that hold a benchmark item of at least ``min_words`` words."""
+    found = benchmark_overlaps(docs, benchmark, id_col=id_col, text_col=text_col, min_words=min_words)
     return docs.join(found.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(*docs.columns)

@@ -121,6 +121,20 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert {r.doc_id for r in left.collect()} == {2, 3, 4}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    noise = made_up(60, 5)
+    items = [[f"w{n}x{i}" for i in range(n)] for n in range(1, 10)]  # 1 to 9 words
+    texts = [" ".join(noise + item + noise[:9] + item).upper() for item in items]
+    texts += [" ".join([*noise, *item[:-1], "new"]) for item in items] + [" ".join(noise)]
+    benchmark = spark.createDataFrame([(len(item), " ".join(item)) for item in items], "item_id long, text string")
+    found = decontaminate.benchmark_overlaps(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.doc_word, r.item_word, r.n_words, r.n_equal) for r in found) == [
+        (n - 1, n, 69 + n, 0, n, n) for n in range(1, 10)
+    ]
+    left = decontaminate.drop_contaminated(table(spark, texts), benchmark).collect()
+    assert {r.doc_id for r in left} == {*range(19)} - {*range(4, 9)}
+
+
 def test_expected_counts_sum_over_all_segmentations():
     chances = {"▁a": 0.2, "▁": 0.1, "a": 0.3, "ab": 0.1, "b": 0.2}
     ways = {("▁a", "b"): 0.04, ("▁", "a", "b"): 0.006, ("▁", "ab"): 0.01}
