@@ -11,7 +11,8 @@ components of these links.
 3. Documents that share a band key are candidates. In each bucket all members
    are first compared with only the smallest and the largest id.
 4. A pair goes on if the similarity estimated from its signatures' bit counts,
-   corrected for chance agreement, comes near the limit. Shingle sets decide.
+   corrected for chance agreement, comes near the limit, or if its sets are
+   small. Shingle sets decide.
    Each document's best pair comes first, then those that still lie between
    groups.
 5. A link that is still missing joins two groups of one bucket, so one of its
@@ -45,6 +46,9 @@ MINIMA = BANDS * ROWS
 SIGNATURE_WORDS = -(-MINIMA // 32)
 #: Five standard errors of the estimate at a similarity of 0.8.
 ESTIMATE_MARGIN = 0.155
+#: In sets of so few shingles, chance agreement of minima depends on a handful
+#: of values, and the estimate may be further off. They are compared in full.
+SMALL_SET = 30
 #: Entries of the table that orders shingles from rare to frequent.
 SLOTS = 1 << 20
 
@@ -138,6 +142,14 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 - unequal / MINIMA / 0.75
 
 
+def _promising(min_percent: int) -> Column:
+    """Whether the sets behind two signatures may be similar enough."""
+    small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
+    estimate = estimated_similarity(F.col("signature_a"), F.col("signature_b"))
+    in_doubt = (small <= SMALL_SET) & (100 * small >= min_percent * large)
+    return in_doubt | (estimate >= min_percent / 100 - ESTIMATE_MARGIN)
+
+
 def _named(table: DataFrame, suffix: str) -> DataFrame:
     """``table`` with ``suffix`` behind its column names."""
     return table.select(*(F.col(name).alias(name + suffix) for name in table.columns))
@@ -301,14 +313,13 @@ def near_duplicates(
     members = settle(members.join(buckets, "band").distinct())
 
     candidates = settle(members.select("id").distinct())
-    signed = settle(sketches.join(candidates, "id", "left_semi").select("id", "signature").dropDuplicates(["id"]))
+    signed = settle(sketches.join(candidates, "id", "left_semi").select("id", "signature", "n_shingles").dropDuplicates(["id"]))
     sets = settle(
         texts.join(candidates, "id", "left_semi")
         .dropDuplicates(["id"])
         .mapInArrow(lambda batches: _sets(batches, shingle_words), "id long, shingles array<int>")
     )
 
-    least = min_percent / 100 - ESTIMATE_MARGIN
     estimate = estimated_similarity(F.col("signature_a"), F.col("signature_b"))
     near = settle(
         members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
@@ -316,8 +327,8 @@ def near_duplicates(
         .distinct()
         .join(_named(signed, "_a"), F.col("a") == F.col("id_a"))
         .join(_named(signed, "_b"), F.col("b") == F.col("id_b"))
+        .where(_promising(min_percent))
         .select("a", "b", estimate.alias("estimate"))
-        .where(F.col("estimate") >= least)
     )
     best = near.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select("best.a", "b")
     groups = connected_components(_confirm(best, sets, min_percent))
@@ -344,7 +355,7 @@ def near_duplicates(
     bridges = _confirm(
         meetings.join(_named(signed, "_a"), F.col("a") == F.col("id_a"))
         .join(_named(signed, "_b"), F.col("b") == F.col("id_b"))
-        .where(estimate >= least)
+        .where(_promising(min_percent))
         .select("a", "b"),
         sets,
         min_percent,

@@ -82,6 +82,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_dups.near_duplicates(table(spark, [])).isEmpty()
 
 
+def test_small_sets_are_compared_in_full(spark):
+    # The signatures of these made-up texts, with and without the last word, look less alike than the texts are.
+    longer = ["beeh gffc hfdd hebb fehb", "ffag egaa fchc dceb hchh", "dffa fdeb aecg hehc ccca", "hfcb bbgg afch gaad feha"]
+    texts = [text for whole in longer for text in (whole[:-5], whole)]
+    found = near_dups.near_duplicates(table(spark, texts), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_only_promising_sets_meet_and_no_link_is_missed(spark):
     rng = random.Random(6)
     sets = []
