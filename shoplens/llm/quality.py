@@ -162,7 +162,7 @@ def learn_quality(
         .join(chosen, "id")
         .select("id", "label", "text")
         .select("label", statistics("text").alias("stats"))
-        .coalesce(4)
+        .repartition(4)  # moves only the statistics; all tasks search the documents
     )
     share = rows.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):

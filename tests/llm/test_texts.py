@@ -155,6 +155,14 @@ def test_expected_counts_sum_over_all_segmentations():
     assert model.word_scores(["ab", "éb", "b"])[:, 0] == pytest.approx(np.log([total, strange, 0.02]))
 
 
+def test_training_rows_are_searched_by_all_tasks(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality, "settle", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    labels = spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, quality int")
+    quality.learn_quality(table(spark, ["some text", "more text"]), labels)
+    assert "Repartition 4, true" in plans[0] and "Repartition 4, false" not in plans[0]
+
+
 def test_models_hold_on_unseen_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
