@@ -5,7 +5,7 @@ similarity of at least ``min_percent`` / 100; groups are the connected
 components of these links.
 
 1. One pass over the texts gives each document the size and a fingerprint of
-   its shingle set, ``BANDS`` band keys and a signature that packs the two low
+   its shingle set, the keys of its bands of minima and a signature that packs the two low
    bits of each of its minima.
 2. Documents with equal sets form one class and go on as its smallest id.
 3. Documents that share a band key are candidates. In each bucket all members
@@ -38,14 +38,14 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.tables import settle
 from shoplens.llm.words import distinct_hashes, mix, text_blocks, word_hashes
 
-#: 40 bands of 6 minima: a pair of similarity 0.8 shares a band with a
-#: probability above 0.99999.
-BANDS, ROWS = 40, 6
-MINIMA = BANDS * ROWS
+#: Minima of each set, and the most that form a band.
+MINIMA, MOST_ROWS = 240, 6
+#: The probability that a pair at the limit shares no band is at most this.
+MISSED = 1e-5
 #: Two bits are kept of each minimum, 32 minima in a 64-bit word.
 SIGNATURE_WORDS = -(-MINIMA // 32)
-#: Five standard errors of the estimate at a similarity of 0.8.
-ESTIMATE_MARGIN = 0.155
+#: The estimate may fall short of the limit by so many standard errors.
+STANDARD_ERRORS = 5.05
 #: In sets of so few shingles, chance agreement of minima depends on a handful
 #: of values, and the estimate may be further off. They are compared in full.
 SMALL_SET = 30
@@ -55,8 +55,22 @@ SLOTS = 1 << 20
 _rng = np.random.default_rng(20240101)
 _FACTOR = _rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
-_ROW_FACTOR = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_BAND = mix(np.arange(BANDS, dtype=np.uint64))[:, None]
+_ROW_FACTOR = mix(np.arange(1, MOST_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_BAND = mix(np.arange(MINIMA, dtype=np.uint64))[:, None]
+
+
+def band_rows(min_percent: int) -> int:
+    """How many minima form a band: 6 at a limit of 80, fewer at lower ones."""
+    for rows in range(MOST_ROWS, 0, -1):
+        if (1 - (min_percent / 100) ** rows) ** (MINIMA // rows) <= MISSED:
+            return rows
+    raise ValueError(f"min_percent must be at least 5, not {min_percent}")
+
+
+def estimate_margin(min_percent: int) -> float:
+    """How far the estimate may fall short of the limit."""
+    unequal = 0.75 * (1 - min(min_percent, 80) / 100)
+    return STANDARD_ERRORS * (unequal * (1 - unequal) / MINIMA) ** 0.5 / 0.75
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,15 +92,16 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return hashes[first < np.repeat(made, counts)], np.concatenate([[0], np.cumsum(made)])
 
 
-def signatures(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and packed low bits of the minima of non-empty sets."""
+def signatures(hashes: np.ndarray, bounds: np.ndarray, band: int = MOST_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of bands of ``band`` minima and packed low bits of the minima of non-empty sets."""
     values = (hashes >> np.uint64(32)).astype(np.uint32)
     minima = np.empty((MINIMA, len(bounds) - 1), np.uint32)
     for k in range(MINIMA):
         np.minimum.reduceat(values * _FACTOR[k] + _SHIFT[k], bounds[:-1], out=minima[k])
     wide = minima.astype(np.uint64)
-    rows = wide.reshape(BANDS, ROWS, -1) * _ROW_FACTOR[None, :, None]
-    keys = mix(rows.sum(axis=1, dtype=np.uint64) + _BAND)
+    bands = MINIMA // band
+    rows = wide[: bands * band].reshape(bands, band, -1) * _ROW_FACTOR[None, :band, None]
+    keys = mix(rows.sum(axis=1, dtype=np.uint64) + _BAND[:bands])
     packed = np.zeros((SIGNATURE_WORDS, minima.shape[1]), np.uint64)
     for k in range(MINIMA):
         packed[k // 32] |= (wide[k] & np.uint64(3)) << np.uint64(2 * (k % 32))
@@ -101,7 +116,7 @@ def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(~present))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], size: int, band: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch, "text"):
             sets, bounds = distinct_hashes(*shingles(*word_hashes(block.column("text")), size))
@@ -110,9 +125,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             total = np.concatenate([[0], np.cumsum(mix(sets ^ np.uint64(size)), dtype=np.uint64)])
             starts = np.concatenate([bounds[:-1][present], bounds[-1:]])
             if present.any():
-                keys, packed = signatures(sets, starts)
+                keys, packed = signatures(sets, starts, band)
             else:
-                keys, packed = np.zeros((0, BANDS), np.uint64), np.zeros((0, SIGNATURE_WORDS), np.uint64)
+                keys, packed = np.zeros((0, MINIMA // band), np.uint64), np.zeros((0, SIGNATURE_WORDS), np.uint64)
             print_of = (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [block.column("id"), pa.array(counts), pa.array(print_of), _lists(keys, present), _lists(packed, present)],
@@ -147,7 +162,7 @@ def _promising(min_percent: int) -> Column:
     small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
     estimate = estimated_similarity(F.col("signature_a"), F.col("signature_b"))
     in_doubt = (small <= SMALL_SET) & (100 * small >= min_percent * large)
-    return in_doubt | (estimate >= min_percent / 100 - ESTIMATE_MARGIN)
+    return in_doubt | (estimate >= min_percent / 100 - estimate_margin(min_percent))
 
 
 def _named(table: DataFrame, suffix: str) -> DataFrame:
@@ -286,10 +301,11 @@ def near_duplicates(
     texts have no shingles and are linked with nothing. Rows that repeat an
     id with the same text each give a row. Other columns are ignored.
     """
+    band = band_rows(min_percent)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = settle(
         texts.mapInArrow(
-            lambda batches: _sketch(batches, shingle_words),
+            lambda batches: _sketch(batches, shingle_words, band),
             "id long, n_shingles long, fingerprint long, bands array<long>, signature array<long>",
         )
     )

@@ -90,6 +90,17 @@ def test_small_sets_are_compared_in_full(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_lower_limits_find_their_pairs_too(spark):
+    assert (near_dups.band_rows(80), near_dups.band_rows(95)) == (6, 6)
+    words, texts = [f"w{i}" for i in range(3000)], []
+    for i in range(0, 3000, 60):  # pairs that share 30 of 60 words
+        texts += [" ".join(words[i : i + 45]), " ".join(words[i + 15 : i + 60])]
+    found = near_dups.near_duplicates(table(spark, texts), shingle_words=1, min_percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+    with pytest.raises(ValueError):
+        near_dups.near_duplicates(table(spark, texts), min_percent=1)
+
+
 def test_only_promising_sets_meet_and_no_link_is_missed(spark):
     rng = random.Random(6)
     sets = []
