@@ -20,6 +20,7 @@ from shoplens.llm import (
     token_files,
     vector_search,
     warc,
+    whitening,
 )
 from shoplens.llm.tables import held_out, read
 from shoplens.runtime import run_folder
@@ -89,3 +90,8 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages as they read back from newly written web archives."""
     records = warc.read_archives(warc.write_archives(read(spark, data_dir, "pages")), with_payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings as up to 16 uncorrelated components of unit variance."""
+    return whitening.whitened_embeddings(read(spark, data_dir, "embeddings"))
