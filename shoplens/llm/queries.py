@@ -16,6 +16,7 @@ from shoplens.llm import (
     main_text,
     near_dups,
     quality,
+    repeated_text,
     token_counts,
     token_files,
     vector_search,
@@ -95,3 +96,15 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All embeddings as up to 16 uncorrelated components of unit variance."""
     return whitening.whitened_embeddings(read(spark, data_dir, "embeddings"))
+
+
+def document_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses as text of 100 bytes or more that stood earlier."""
+    sizes = F.transform("removed", lambda span: span["end"] - span["start"])
+    return repeated_text.remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
