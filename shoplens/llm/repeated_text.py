@@ -7,9 +7,10 @@ Sorting every suffix of a corpus would move each byte a hundred times. So each
 string first gets an anchor: the ``length / 3`` bytes inside it with the
 smallest hash. Equal strings have equal anchors, at the same place.
 
-1. Strings in a row with one anchor form a stretch. Stretches whose anchor
-   comes only once cannot repeat and are done.
-2. Equal stretches meet once, as their first copy; all later copies go.
+1. Strings in a row with one anchor form a stretch. Stretches are sorted by
+   range over all tasks, so those with one anchor become neighbours. One whose
+   anchor comes only once cannot repeat and is done.
+2. Of equal stretches the first copy stays; all later ones go.
 3. Stretches that differ but share an anchor, as at the edges of a copied
    passage, are fetched from their texts. Their suffixes are sorted, so that
    equal strings become neighbours, and all but the first of them go.
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from shoplens.llm.suffixes import sort_suffixes
 from shoplens.llm.tables import settle
 from shoplens.llm.words import mix, text_blocks
-from shoplens.runtime import run_folder
 
 #: Bytes of text worked on at a time.
 BLOCK_BYTES = 1 << 20
@@ -107,13 +107,6 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tup
         yield starts + low, counts, hashes[at[first]], mix(whole + counts.astype(np.uint64))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, anchors, _ in stretches(*_bytes_of(batch.column("text")), length):
-            values, counts = np.unique(anchors, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["anchor", "n"])
-
-
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, bounds = _bytes_of(batch.column("text"))
@@ -126,6 +119,41 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "whole", "doc", "place"])
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through sorted stretches; return later copies, and first ones that may have rivals.
+
+    Copies have no ``anchor``. The range of a task may begin or end between
+    neighbours, so the stretches at its edges count as first ones with rivals.
+    """
+    before = np.zeros((4, 0), np.int64)  # the first stretch of the last kind
+    told, edge = False, None  # whether it was returned, and the first anchor
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([batch.column(k).to_numpy() for k in range(4)])
+        edge = rows[0, 0] if edge is None else edge
+        rows = np.concatenate([before, rows], axis=1)
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
+        first = np.flatnonzero(new)
+        kind = np.cumsum(new) - 1
+        copy = (rows[2:] != rows[2:, first[kind]]).any(axis=0)
+        anchors = rows[0, first]
+        rivals = anchors == edge
+        rivals[1:] |= anchors[1:] == anchors[:-1]
+        rivals[:-1] |= anchors[1:] == anchors[:-1]
+        rivals[0], told = rivals[0] and not told, bool(rivals[-1]) or told and len(first) == 1
+        before = rows[:, first[-1:]]
+        out = np.concatenate([rows[:, copy], rows[:, first[rivals]]], axis=1)
+        lone = np.arange(out.shape[1]) < copy.sum()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out[0], mask=lone), pa.array(out[1], mask=lone), pa.array(out[2]), pa.array(out[3])],
+            ["anchor", "whole", "doc", "place"],
+        )
+    if before.shape[1] and not told:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in before], ["anchor", "whole", "doc", "place"])
+
+
 def _sorted_out(stretches: pa.Table, length: int) -> pa.Table:
     """Sort all strings of some stretches; mark repeats and cut out strings that others must still see.
 
@@ -239,7 +267,6 @@ def remove_repeats(
     """
     if not 3 <= length < 1 << COUNT_BITS:
         raise ValueError(f"length must be 3 to {(1 << COUNT_BITS) - 1}, not {length}")
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text.cast("binary").alias("text")).select(
         "id",
@@ -247,29 +274,22 @@ def remove_repeats(
         F.pmod(F.xxhash64("text"), F.lit(1 << MARK_BITS)).cast("int").alias("mark"),
         "text",
     )
-    anchors = texts.select("text").mapInArrow(lambda batches: _anchors(batches, length), "anchor long, n long")
-    common = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    folder = run_folder(spark, "repeated-text")
-    texts.select("doc", "mark", "text").mapInArrow(
-        lambda batches: _stretches(batches, length), "anchor long, whole long, doc long, place long"
-    ).join(common, "anchor", "left_semi").write.parquet(f"{folder}/stretches")
-    found = spark.read.parquet(f"{folder}/stretches")
-
-    first = F.min(F.struct("doc", "place")).alias("first")
-    found.groupBy("anchor", "whole").agg(first, F.count("*").alias("n")).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    copies = (
-        found.join(distinct.where("n > 1"), ["anchor", "whole"])
-        .where(F.struct("doc", "place") != F.col("first"))
-        .select("doc", "place")
+    key = ["anchor", "whole", "doc", "place"]
+    schema = "anchor long, whole long, doc long, place long"
+    found = settle(
+        texts.select("doc", "mark", "text")
+        .mapInArrow(lambda batches: _stretches(batches, length), schema)
+        .repartitionByRange(*key)
+        .sortWithinPartitions(*key)
+        .mapInArrow(_neighbours, schema)
     )
-
-    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    place = F.struct("anchor", "whole", "rivals", "first.place")
+    copies = found.where("anchor is null").select("doc", "place")
+    first = found.where("anchor is not null")
+    rivals = first.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     wanted = (
-        distinct.join(rivals, "anchor")
-        .groupBy(F.col("first.doc").alias("doc"), _mark(F.col("first.place")).alias("mark"))
-        .agg(F.collect_list(place).alias("wanted"))
+        first.join(rivals, "anchor")
+        .groupBy("doc", _mark(F.col("place")).alias("mark"))
+        .agg(F.collect_list(F.struct("anchor", "whole", "rivals", "place")).alias("wanted"))
     )
     share = F.when(F.col("w.rivals") > per_task, F.pmod("w.whole", F.ceil(F.col("w.rivals") / per_task))).otherwise(0)
     fetched = settle(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes that quicksort looks at before the tries take over; a multiple of eight.
-SHALLOW = 48
+SHALLOW = 64
 
 
 def trie_order(strings: list[bytes]) -> list[list[int]]:
@@ -82,13 +82,14 @@ def sort_suffixes(data: bytes, starts: np.ndarray, length: int) -> tuple[np.ndar
     if length <= SHALLOW:
         same[slots[1:]] = group[1:] == group[:-1]
         return order, same
-    cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
-    for own in np.split(slots, cuts) if len(slots) else []:
-        places = order[own]
-        rest = [data[at + SHALLOW : at + length] for at in starts[places].tolist()]
-        equal = trie_order(rest)
-        order[own] = places[[place for together in equal for place in together]]
-        repeats = np.ones(len(own), bool)
-        repeats[np.cumsum([0, *map(len, equal[:-1])])] = False
-        same[own] = repeats
+    places = order[slots]
+    rest = [data[at + SHALLOW : at + length] for at in starts[places].tolist()]
+    cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(slots)).tolist()
+    ordered, repeats = [], []
+    for low, high in zip(cuts, cuts[1:]):
+        for equal in trie_order(rest[low:high]):
+            ordered += [low + place for place in equal]
+            repeats += [False] + [True] * (len(equal) - 1)
+    order[slots] = places[np.array(ordered, np.int64)]
+    same[slots] = repeats
     return order, same

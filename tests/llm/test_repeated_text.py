@@ -12,7 +12,7 @@ def test_suffixes_are_sorted():
     rng = random.Random(2)
     for _ in range(300):
         data = bytes(rng.randrange(rng.choice([1, 2, 4, 250])) for _ in range(rng.randint(1, 400))) * rng.choice([1, 3])
-        length = min(rng.choice([1, 3, 8, 47, 48, 49, 60, 100]), len(data))
+        length = min(rng.choice([1, 3, 8, 63, 64, 65, 100]), len(data))
         starts = [i for i in range(len(data) - length + 1) if rng.random() < 0.8] or [0]
         order, same = sort_suffixes(data, np.array(starts), length)
         strings = [data[i : i + length] for i in starts]
