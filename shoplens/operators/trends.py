@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,3 +103,40 @@ def category_funnel(actions: DataFrame) -> DataFrame:
         (F.col("ordered_sessions") / F.col("clicked_sessions")).alias("order_rate"),
         F.try_divide("paid_sessions", "ordered_sessions").alias("pay_rate"),
     )
+
+
+def active_users(actions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct users per day, and over the 7 and 30 days that end with it.
+
+    ``actions`` should reach back 29 days before ``start``. A user active on a
+    day counts from then on until the period has passed or the user's next
+    active day takes over, so every period is a running sum of users that join
+    and leave.
+    """
+    days = actions.where("user_id is not null and date is not null").select("user_id", "date").distinct()
+    upcoming = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    periods = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+    changes = days.withColumn("next", upcoming).select(
+        F.explode(
+            F.array(
+                F.struct("date", *(F.lit(1).alias(name) for name in periods)),
+                *(
+                    F.struct(
+                        F.least("next", F.date_add("date", length)).alias("date"),
+                        *(F.lit(-1 if other == name else 0).alias(other) for other in periods),
+                    )
+                    for name, length in periods.items()
+                ),
+            )
+        ).alias("change")
+    )
+    calendar = days.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(start - dt.timedelta(days=30)), F.lit(end))).alias("date")
+    )
+    daily = changes.groupBy("change.date").agg(*(F.sum(f"change.{name}").alias(name) for name in periods))
+    so_far = Window.orderBy("date")  # one row for each day
+    counts = calendar.join(daily, "date", "left").select(
+        "date", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in periods)
+    )
+    share = F.try_divide(F.col("daily_users").cast("double"), F.col("monthly_users").cast("double"))
+    return counts.where(F.col("date") >= F.lit(start)).withColumn("stickiness", share)

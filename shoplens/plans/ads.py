@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import ads
+from shoplens.operators.asof import ad_attribution
+from shoplens.plans.base import clean_actions, task_or_default
 from shoplens.runtime import use_utc
 from shoplens.sources import tables
 from shoplens.sources.relational import read_table
@@ -73,3 +75,10 @@ def read_blacklist(spark: SparkSession, target) -> DataFrame:
     """The distinct non-null blacklisted ids of a relational blacklist table
     (a ``JdbcTable`` in production). Read errors fail the job."""
     return ads.blacklisted_ids(read_table(spark, target, "user_id bigint"))
+
+
+def ad_payment_attribution_job(spark: SparkSession, data_dir: str, task=None, within_hours: int = 24) -> DataFrame:
+    """Payments of the task's date range, credited to the ad that their user
+    clicked last in the hours before; clicks of blacklisted users don't count."""
+    payments = clean_actions(spark, data_dir, task_or_default(task))
+    return ad_attribution(payments, stream_blacklist_filter(spark, data_dir), within_hours)

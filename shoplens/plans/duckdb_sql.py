@@ -461,6 +461,66 @@ SELECT category_id, count(*) AS clicked_sessions, count(o.first_order) AS ordere
 FROM clicked LEFT JOIN ordered o USING (session_id, category_id) LEFT JOIN paid p USING (session_id, category_id)
 GROUP BY category_id"""
 
+AD_PAYMENT_ATTRIBUTION_JOB = "WITH" + _CLEAN_RANGE + "," + _AD_CLICKS + """,
+kept_clicks AS (
+  SELECT * FROM (%s)
+),
+payments AS (
+  SELECT row_number() OVER () AS payment, user_id, action_time FROM clean
+  WHERE user_id IS NOT NULL AND action_time IS NOT NULL AND len(pay_category_ids) > 0
+),
+credited AS (
+  SELECT ad_id, count(*) AS payments, count(DISTINCT user_id) AS users FROM (
+    SELECT p.user_id, c.ad_id,
+           row_number() OVER (PARTITION BY p.payment ORDER BY c.event_time DESC, c.ad_id) AS place
+    FROM payments p JOIN kept_clicks c ON c.user_id = p.user_id
+      AND c.event_time BETWEEN p.action_time - INTERVAL 24 HOUR AND p.action_time
+  ) WHERE place = 1 GROUP BY ad_id
+)
+SELECT ad_id, click_count, coalesce(payments, 0) AS credited_payments, coalesce(users, 0) AS paying_users
+FROM (SELECT ad_id, count(*) AS click_count FROM kept_clicks GROUP BY ad_id) LEFT JOIN credited USING (ad_id)
+""" % STREAM_BLACKLIST_FILTER
+
+PAGE_FLOW_SESSIONS = "WITH" + _CLEAN_RANGE + """,
+views AS (
+  SELECT DISTINCT session_id, action_time, page_id FROM clean WHERE action_time IS NOT NULL AND page_id BETWEEN 1 AND 4
+),
+one AS (SELECT session_id, min(action_time) AS reached FROM views WHERE page_id = 1 GROUP BY session_id),
+two AS (SELECT session_id, min(action_time) AS reached FROM views JOIN one USING (session_id)
+        WHERE page_id = 2 AND action_time >= reached GROUP BY session_id),
+three AS (SELECT session_id, min(action_time) AS reached FROM views JOIN two USING (session_id)
+          WHERE page_id = 3 AND action_time >= reached GROUP BY session_id),
+four AS (SELECT session_id, min(action_time) AS reached FROM views JOIN three USING (session_id)
+         WHERE page_id = 4 AND action_time >= reached GROUP BY session_id)
+SELECT session_id, one.reached AS start_time, four.reached AS end_time, date_diff('second', one.reached, four.reached) AS flow_seconds
+FROM one JOIN four USING (session_id)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = "WITH" + _CLEAN_RANGE + """,
+payments AS (
+  SELECT row_number() OVER () AS payment, pay_product_ids AS ids FROM clean WHERE len(pay_product_ids) > 0
+),
+items AS (SELECT DISTINCT payment, unnest(ids) AS id FROM payments),
+sold AS (SELECT id, count(*) AS n FROM items GROUP BY id)
+SELECT a.id AS product_id, b.id AS other_product_id, count(*) AS payment_count,
+       count(*)::DOUBLE * (SELECT count(*) FROM payments) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM items a JOIN items b ON a.payment = b.payment AND a.id < b.id
+JOIN sold x ON x.id = a.id JOIN sold y ON y.id = b.id
+GROUP BY a.id, b.id
+"""
+
+ACTIVE_USERS_JOB = "WITH" + _clean("user_visit_action") + """,
+active AS (SELECT DISTINCT date, user_id FROM clean WHERE user_id IS NOT NULL AND date IS NOT NULL),
+days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-01-30', INTERVAL 1 DAY))::DATE AS date),
+counts AS (
+  SELECT d.date, count(DISTINCT a.user_id) FILTER (WHERE a.date = d.date) AS daily_users,
+         count(DISTINCT a.user_id) FILTER (WHERE a.date > d.date - 7) AS weekly_users,
+         count(DISTINCT a.user_id) AS monthly_users
+  FROM days d LEFT JOIN active a ON a.date BETWEEN d.date - 29 AND d.date GROUP BY d.date
+)
+SELECT *, daily_users / nullif(monthly_users, 0)::DOUBLE AS stickiness FROM counts
+"""
+
 ORACLES = {
     "daily_top_keywords": DAILY_TOP_KEYWORDS,
     "user_retention_job": USER_RETENTION_JOB,
@@ -521,4 +581,8 @@ ORACLES = {
     "jdbc_read_blacklist": JDBC_READ_BLACKLIST,
     "update_kv_field": UPDATE_KV_FIELD,
     "page_conversion_rate": PAGE_CONVERSION_RATE,
+    "ad_payment_attribution_job": AD_PAYMENT_ATTRIBUTION_JOB,
+    "page_flow_sessions": PAGE_FLOW_SESSIONS,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "active_users_job": ACTIVE_USERS_JOB,
 }

@@ -5,9 +5,11 @@ All take a task for its date range only; no user filter applies.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import trends
+from shoplens.operators import baskets, trends
 from shoplens.operators.products import loadable_products
 from shoplens.plans.base import clean_actions, task_or_default
 from shoplens.sources import tables
@@ -32,3 +34,15 @@ def city_top_products_job(spark: SparkSession, data_dir: str, task=None) -> Data
 def category_funnel_job(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
     """Sessions that clicked, then ordered, then paid for each category."""
     return trends.category_funnel(clean_actions(spark, data_dir, task_or_default(task)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Pairs of products in one payment, and how much more often than by chance."""
+    return baskets.bought_together(clean_actions(spark, data_dir, task_or_default(task)))
+
+
+def active_users_job(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Users active on each day, and in the 7 and 30 days that end with it."""
+    t = task_or_default(task)
+    actions = clean_actions(spark, data_dir, t.with_dates(t.start_date - dt.timedelta(days=29), t.end_date))
+    return trends.active_users(actions, t.start_date, t.end_date)
