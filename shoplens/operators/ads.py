@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.adlines import ad_line_fields, encode_ad_line, malformed_reason
 from shoplens.functions.times import PADDED_PATTERN
-from shoplens.runtime import checkpoint_root
 from shoplens.schemas import AD_CLICK_COLUMNS
 
 POSITION = ["kafka_partition", "kafka_offset"]
 # Largest blacklist (distinct ids, 8 bytes each) joined by broadcast.
 BROADCAST_IDS = 5_000_000
+# Tasks that share a user's clicks in a join that is not broadcast.
+SHARES = 16
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
@@ -72,16 +73,16 @@ def blacklisted_ids(blacklist: DataFrame) -> DataFrame:
 def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame, broadcast_limit: int = BROADCAST_IDS) -> DataFrame:
     """Clicks whose user is not on the blacklist (a left anti-join).
 
-    The distinct ids are materialised once (the blacklist may be a JDBC table
-    read per micro-batch) and counted; up to ``broadcast_limit`` ids are
-    broadcast, so a user with a large share of all clicks never gathers in
-    one join partition. A larger blacklist takes the shuffled join.
+    Up to ``broadcast_limit`` ids are broadcast, so a user with a large share
+    of all clicks never gathers in one task. Against a larger blacklist every
+    user's clicks are dealt to ``SHARES`` tasks, each of which gets the ids.
     """
-    checkpoint_root(clicks.sparkSession)
-    ids = blacklisted_ids(blacklist).checkpoint(eager=True)
-    if ids.count() <= broadcast_limit:
-        ids = F.broadcast(ids)
-    return clicks.join(ids, "user_id", "left_anti").select(*AD_CLICK_COLUMNS)
+    ids = blacklisted_ids(blacklist)
+    if ids.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        return clicks.join(F.broadcast(ids), "user_id", "left_anti").select(*AD_CLICK_COLUMNS)
+    dealt = clicks.withColumn("_share", F.pmod(F.xxhash64(*POSITION), F.lit(SHARES)).cast("int"))
+    ids = ids.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return dealt.join(ids, ["user_id", "_share"], "left_anti").select(*AD_CLICK_COLUMNS)
 
 
 def user_daily_clicks(clicks: DataFrame) -> DataFrame:
@@ -160,3 +161,50 @@ def region_daily_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy(F.to_date("event_time").alias("date"), "province", "city", "ad_id").agg(
         F.count(F.lit(1)).alias("click_count")
     )
+
+
+def message_audit(log: DataFrame, blacklist: DataFrame, emitted: DataFrame, malformed: DataFrame) -> DataFrame:
+    """What became of every message, for each message that went wrong or not.
+
+    ``emitted`` and ``malformed`` hold the positions that a job wrote. Returns
+    one row per position with ``delivered`` (its rows in the log), the
+    ``expected`` outcome and how often it was ``written`` to each output.
+    """
+    outcome = (
+        F.when(malformed_reason(F.col("value")).isNotNull(), "malformed")
+        .when(F.col("_listed"), "blacklisted")
+        .otherwise("emitted")
+    )
+    messages = log.groupBy(*POSITION, "value").agg(F.count("*").alias("delivered"))
+    clicks = parse_ad_clicks(messages)
+    passed = drop_blacklisted(clicks, blacklist).select(*POSITION, F.lit(False).alias("_passed"))
+    expected = (
+        messages.join(passed, POSITION, "left")
+        .withColumn("_listed", F.col("_passed").isNull())
+        .select(*POSITION, "delivered", outcome.alias("expected"))
+    )
+    written = (
+        emitted.select(*POSITION, F.lit(1).alias("as_click"), F.lit(0).alias("as_malformed"))
+        .union(malformed.select(*POSITION, F.lit(0), F.lit(1)))
+        .groupBy(*POSITION)
+        .agg(F.sum("as_click").alias("as_click"), F.sum("as_malformed").alias("as_malformed"))
+    )
+    return expected.join(written, POSITION, "full").fillna(0, ["delivered", "as_click", "as_malformed"])
+
+
+def audit_report(audit: DataFrame) -> DataFrame:
+    """Messages per topic partition by outcome; ``wrong`` counts those that are
+    missing, repeated or in the wrong output."""
+    right = (
+        F.col("expected").isNotNull()
+        & (F.col("as_click") == (F.col("expected") == "emitted").cast("int"))
+        & (F.col("as_malformed") == (F.col("expected") == "malformed").cast("int"))
+    )
+    return audit.groupBy("kafka_partition").agg(
+        F.sum("delivered").alias("delivered_rows"),
+        F.count("expected").alias("message_count"),
+        F.sum("as_malformed").alias("malformed_count"),
+        F.count_if(F.col("expected") == "blacklisted").alias("blacklisted_count"),
+        F.sum("as_click").alias("emitted_count"),
+        F.count_if(~F.coalesce(right, F.lit(False))).alias("wrong"),
+    )

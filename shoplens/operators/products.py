@@ -9,17 +9,21 @@ from shoplens.operators.categories import explode_category_events, full_counts
 from shoplens.operators.dimensions import conflicting_rows, single_version_rows
 
 STATUS_SCHEMA = "array<struct<product_status: int>>"
+FIELD_SCHEMA = "item struct<product_status: int>, end int"
 
 
 def status_of(extend_info):
     """The JSON integer under ``product_status``; NULL for anything else
     (non-objects, missing key, JSON null, quoted or fractional numbers).
 
-    The parser stops after one complete value, so the text is read as the only
-    item of a list; whatever follows the object then makes the list invalid.
+    The parser stops after one complete value and ignores what follows. So the
+    text must be readable in two places: as the only item of a list, and as a
+    field with another one behind it. No text with a tail fits into both.
     """
-    items = F.from_json(F.concat(F.lit("["), extend_info, F.lit("]")), STATUS_SCHEMA, {"allowSingleQuotes": "false"})
-    one_object = extend_info.rlike(r"\}\s*\z") & (F.size(items) == 1)
+    strict = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), extend_info, F.lit("]")), STATUS_SCHEMA, strict)
+    field = F.from_json(F.concat(F.lit('{"item":'), extend_info, F.lit(',"end":1}')), FIELD_SCHEMA, strict)
+    one_object = extend_info.rlike(r"\}\s*\z") & (F.size(items) == 1) & (field["end"] == 1)
     return F.when(one_object, F.get(items, 0)["product_status"])
 
 

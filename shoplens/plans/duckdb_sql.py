@@ -521,6 +521,28 @@ counts AS (
 SELECT *, daily_users / nullif(monthly_users, 0)::DOUBLE AS stickiness FROM counts
 """
 
+AD_BLACKLIST_UPDATE_JOB = "WITH" + _AD_CLICKS + """,
+offenders AS (
+  SELECT DISTINCT user_id FROM (
+    SELECT user_id FROM clicks GROUP BY CAST(event_time AS DATE), user_id, ad_id HAVING count(*) > 20)
+),
+stored AS (SELECT DISTINCT user_id FROM ad_blacklist WHERE user_id IS NOT NULL)
+SELECT user_id, false AS added FROM stored
+UNION ALL SELECT user_id, true FROM offenders WHERE user_id NOT IN (SELECT user_id FROM stored)"""
+
+AD_STREAM_AUDIT_JOB = "WITH" + _AD_CLICKS + """,
+delivered AS (SELECT kafka_partition, count(*) AS delivered_rows FROM ad_click_log GROUP BY 1),
+outcomes AS (
+  SELECT m.kafka_partition, c.user_id IS NULL AS malformed,
+         c.user_id IN (SELECT user_id FROM ad_blacklist WHERE user_id IS NOT NULL) AS listed
+  FROM messages m LEFT JOIN clicks c USING (kafka_partition, kafka_offset)
+)
+SELECT kafka_partition, any_value(delivered_rows) AS delivered_rows, count(*) AS message_count,
+       count(*) FILTER (WHERE malformed) AS malformed_count,
+       count(*) FILTER (WHERE NOT malformed AND listed) AS blacklisted_count,
+       count(*) FILTER (WHERE NOT malformed AND NOT listed) AS emitted_count
+FROM outcomes JOIN delivered USING (kafka_partition) GROUP BY kafka_partition"""
+
 ORACLES = {
     "daily_top_keywords": DAILY_TOP_KEYWORDS,
     "user_retention_job": USER_RETENTION_JOB,
@@ -585,4 +607,6 @@ ORACLES = {
     "page_flow_sessions": PAGE_FLOW_SESSIONS,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "active_users_job": ACTIVE_USERS_JOB,
+    "ad_blacklist_update_job": AD_BLACKLIST_UPDATE_JOB,
+    "ad_stream_audit_job": AD_STREAM_AUDIT_JOB,
 }

@@ -18,6 +18,7 @@ PLAN_MODULES = [
     "shoplens.plans.trends",
     "shoplens.plans.jobs",
     "shoplens.streaming.ad_stream",
+    "shoplens.streaming.blacklisting",
 ]
 
 
