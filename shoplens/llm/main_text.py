@@ -36,6 +36,7 @@ ASIDE = frozenset(
     " menu modal nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+ASIDE_OR_HEADER = ASIDE | {"header"}
 #: Tags and words of what surrounds the content of a page, and words of what belongs to an article instead.
 FURNITURE = frozenset("banner contentinfo footer header masthead menu nav navbar navigation sidebar".split())
 ARTICLE_PARTS = frozenset("article entry post story".split())
@@ -59,14 +60,19 @@ class Element:
     """``parts`` holds text and elements in page order; ``is_frame`` tells
     whether menus, footers and the like stood directly in the element, and
     ``leads`` whether it is or holds the page's first article. ``size`` is the
-    length of its text outside controls, scripts and the like."""
+    length of its text outside controls, scripts and the like. ``named`` tells,
+    for each word of ``ASIDE``, how much of it lies in elements with that word."""
 
-    __slots__ = ("tag", "words", "hidden", "parent", "parts", "score", "size", "has_article", "leads", "is_frame")
+    __slots__ = (
+        "tag", "words", "names", "hidden", "parent", "parts", "score", "size", "named", "has_article", "leads", "is_frame"
+    )
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
         self.tag, self.parent, self.parts, self.score, self.size = tag, parent, [], 0.0, 0
         self.has_article = self.leads = self.is_frame = False
+        self.named: dict[str, int] = {}
         names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role"))
+        self.names = set(names.lower().split())
         self.words = set(re.findall(r"[a-z0-9]+", COMMENT_STATE.sub("", names.lower())))
         style = (attributes.get("style") or "").replace(" ", "").lower()
         self.hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
@@ -84,9 +90,12 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", {}, None)
-        self.has_form = False
         self.led: set[str] = set()
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` opens no section in HTML; what follows is a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def _end(self, tags: set[str] | frozenset[str], fences: set[str]) -> None:
         node = self.at
         while node.parent:
@@ -115,7 +124,6 @@ class TreeBuilder(HTMLParser):
             for above in node.ancestors():
                 above.has_article = True
                 above.leads |= leads
-        self.has_form |= tag == "form"
         if tag not in EMPTY:
             self.at = node
 
@@ -132,15 +140,36 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def _scope(node: Element) -> Element:
+    """The article, or else the page, that an element stands in."""
+    while node.parent and node.tag not in ARTICLES:
+        node = node.parent
+    return node
+
+
 def _wraps_content(form: Element) -> bool:
     """Whether a form holds the article, or most text of the article or page
     that it stands in, rather than fields to fill in."""
     if form.has_article:
         return True
-    around = form
-    while around.parent and around.tag not in ARTICLES:
-        around = around.parent
-    return (around.tag in ARTICLES or not around.has_article) and 2 * form.size > around.size
+    scope = _scope(form)
+    return (scope.tag in ARTICLES or not scope.has_article) and 2 * form.size > scope.size
+
+
+def _aside_words(node: Element) -> set[str]:
+    """Words that mark an element as an aside.
+
+    A word says nothing if most text of the article stands in the element, or
+    if it is part of a longer name, like ``with-sidebar`` or ``text-widget``, and
+    most text stands in elements with that word.
+    """
+    words = node.words & ASIDE_OR_HEADER
+    if words:
+        scope = _scope(node.parent)
+        if scope.tag in ARTICLES or not scope.has_article:
+            size = {word: node.size if word in node.names else scope.named.get(word, 0) for word in words}
+            return {word for word in words if 2 * size[word] <= scope.size}
+    return words
 
 
 def is_aside(node: Element) -> bool:
@@ -153,9 +182,10 @@ def is_aside(node: Element) -> bool:
         return True
     if node.tag in ARTICLES or node.has_article:
         return False
-    if node.tag == "header" or "header" in node.words:
+    words = _aside_words(node)
+    if node.tag == "header" or "header" in words:
         return not node.words & ARTICLE_PARTS and not any(above.tag in ARTICLES for above in node.ancestors())
-    return bool(node.words & ASIDE)
+    return bool(words)
 
 
 def _walk(node: Element) -> Iterator[tuple[str, Element | str, Element]]:
@@ -175,12 +205,15 @@ def _walk(node: Element) -> Iterator[tuple[str, Element | str, Element]]:
 
 
 def _measure(root: Element) -> None:
-    """Set the ``size`` of all elements."""
+    """Set ``size`` and ``named`` of all elements."""
     for kind, part, parent in _walk(root):
         if kind == "text":
             parent.size += len(part.strip())
         elif kind == "end" and part.parent and (part.tag == "form" or part.tag not in NEVER):
             part.parent.size += part.size
+            named = part.named | dict.fromkeys(part.words & ASIDE_OR_HEADER, part.size)
+            for word, size in named.items():
+                part.parent.named[word] = part.parent.named.get(word, 0) + size
 
 
 def _prune(root: Element) -> None:
@@ -277,6 +310,20 @@ def _whole_article(best: Element) -> Element:
     return node
 
 
+def _before_article(best: Element) -> list[Element]:
+    """Titles and leads that stand before an article inside the same ``main``."""
+    path = [best, *best.ancestors()]
+    main = next((k for k, node in enumerate(path) if node.tag == "main"), 0)
+    before = []
+    for node, around in zip(path[:main], path[1 : main + 1]):
+        parts = around.parts[: around.parts.index(node)]
+        if any(isinstance(part, Element) and (part.tag == "article" or part.has_article) for part in parts):
+            break
+        prose = [part for part in parts if isinstance(part, Element) and part.tag in PROSE]
+        before = [part for part in prose if part.tag == "h1" or _few_links([part])] + before
+    return before
+
+
 def _blocks(nodes: list[Element | str]) -> list[str]:
     out: list[str] = []
     now: list[str] = []
@@ -313,8 +360,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html)
     builder.close()
     root = builder.root
-    if builder.has_form:
-        _measure(root)
+    _measure(root)
     _prune(root)
     _score(root)
     nodes = [part for kind, part, _ in _walk(root) if kind == "start"]
@@ -328,7 +374,7 @@ def main_text(html: str | None) -> str:
         return "\n".join(_blocks([_whole_article(best)]))
     least = max(10, best.score / 5)
     beside = [p for p in best.parent.parts if p is best or (isinstance(p, Element) and p.score >= least)]
-    return "\n".join(_blocks(beside))
+    return "\n".join(_blocks(_before_article(best) + beside))
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

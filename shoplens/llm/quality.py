@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +99,11 @@ class Rule:
 
     bounds: tuple[tuple[int, float, float], ...]
 
+    def holds(self, stats: np.ndarray) -> np.ndarray:
+        """Whether the rule is true for each row of statistics."""
+        columns = [(stats[:, k] > low) & (stats[:, k] <= high) for k, low, high in self.bounds]
+        return np.logical_and.reduce(columns)
+
     def column(self, stats: Column) -> Column:
         out = F.lit(True)
         for k, low, high in self.bounds:
@@ -138,6 +143,28 @@ def tree_rules(node, path: dict[int, tuple[float, float]] | None = None) -> Iter
         yield from tree_rules(node.rightChild(), path | {k: (max(low, at), high)})
 
 
+def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 2000) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic regression with a lasso penalty.
+
+    Minimises the mean log loss plus ``penalty`` times the sum of absolute
+    weights, by proximal gradient steps with momentum.
+    """
+    x = np.column_stack([np.ones(len(x)), x])
+    step = 4 * len(x) / np.linalg.norm(x, 2) ** 2
+    weights = ahead = np.zeros(x.shape[1])
+    momentum = 1.0
+    for _ in range(steps):
+        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - y) / len(x)
+        new = ahead - step * slope
+        new[1:] = np.sign(new[1:]) * np.maximum(np.abs(new[1:]) - step * penalty, 0)
+        if np.abs(new - weights).max() < 1e-7:
+            break
+        next_momentum = (1 + math.sqrt(1 + 4 * momentum**2)) / 2
+        ahead = new + (momentum - 1) / next_momentum * (new - weights)
+        weights, momentum = new, next_momentum
+    return float(weights[0]), weights[1:]
+
+
 def learn_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -173,12 +200,11 @@ def learn_quality(
     rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree._java_obj.rootNode())))
     if not rules:
         return QualityModel(math.log(share / (1 - share)), ())
-    held = F.array(*(rule.column(F.col("stats")).cast("double") for rule in rules))
-    fitted = LogisticRegression(
-        labelCol="label", featuresCol="x", elasticNetParam=1.0, regParam=LASSO, standardization=False, maxIter=60
-    ).fit(settle(rows.select("label", array_to_vector(held).alias("x"))))
-    weights = fitted.coefficients.toArray()
-    return QualityModel(float(fitted.intercept), tuple((r, float(w)) for r, w in zip(rules, weights, strict=True) if w))
+    sample = rows.toArrow()  # at most sample_docs rows of statistics
+    stats = np.array(sample.column("stats").to_pylist())
+    held = np.column_stack([rule.holds(stats) for rule in rules]).astype(float)
+    intercept, weights = lasso_logistic(held, sample.column("label").to_numpy(), LASSO)
+    return QualityModel(intercept, tuple((r, float(w)) for r, w in zip(rules, weights, strict=True) if w))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Web pages, web archives and vector search on small made-up input."""
 
 import io
+import random
 
 import numpy as np
 import pytest
@@ -48,6 +49,30 @@ def test_wrappers_lose_only_their_controls_and_comments():
     assert main_text("<article><p>One, two.</article><form><p>" + "Write to us, please. " * 9 + "</form>") == "One, two."
 
 
+def test_names_of_wrappers_do_not_cost_the_text():
+    body = "<h1>Title</h1><p>One, two, three.</p><p>Four, five, six.</p>"
+    text = "Title\nOne, two, three.\nFour, five, six."
+    for name in ("content with-sidebar", "no-sidebar", "site has-header", "category-social", "elementor-widget"):
+        page = f"<div class=nav><a href=/>Home</a></div><div class='{name}'>{body}</div><div class=sidebar>Links</div>"
+        assert main_text(page) == text
+        assert main_text(f"<article><div class='{name}'>{body}</div><div class=related>More</div></article>") == text
+    each = "".join(f"<div class=elementor-widget>{part}</div>" for part in ("<h1>Title</h1>", "<p>One, two, three.</p>", "<p>Four, five, six.</p>"))
+    assert main_text(f"<article>{each}<div class=share>Share</div></article>") == text
+
+
+def test_titles_and_leads_before_an_article_are_kept():
+    page = "<main><nav>Menu</nav><h1>Title</h1><p>Lead</p><p><a href=/>All news</a></p><div><article><p>One, two, three.<p>Four, five.</article></div></main>"
+    assert main_text(page) == "Title\nLead\nOne, two, three.\nFour, five."
+
+
+def test_no_markup_raises_an_error():
+    assert main_text("<p>One, two.<![foo[ bar ]]></p><![if !IE]><p>Three, four.</p><![endif]>") == "One, two.\nThree, four."
+    pieces = ["<!", "<![", "[", "]]>", ">", "--", "<!--", "<!doctype", "<?", "</", "<p", "<div class=ad>", "</div>", "x, y", " ", "&#", "&#x110000;", "'", '"', "=", "<script>", "CDATA[", "<article>", "<td>", "<a href=", "-", "<main>"]
+    rng = random.Random(9)
+    for _ in range(4000):
+        main_text("".join(rng.choices(pieces, k=rng.randint(1, 12))))
+
+
 def test_archives_round_trip(spark):
     long = "<p>ü</p>" * 50
     pages = [(3, "http://a/ b", long), (1, None, long), (2, "u", None), (4, "u", "short"), (5, "u", "short")]
