@@ -7,6 +7,8 @@ retries (the same text under a new offset) are separate messages.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,12 @@ def parse_ad_clicks_with_millis(messages: DataFrame) -> DataFrame:
     )
 
 
+def timely_messages(messages: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """Messages whose click happened at most ``lateness`` before they arrived."""
+    clicked = ad_line_fields(F.col("value"))["event_time"]
+    return messages.where(clicked >= F.col("ingest_time") - F.lit(lateness))
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be parsed, unchanged, with the reason."""
     return (

@@ -543,7 +543,27 @@ SELECT kafka_partition, any_value(delivered_rows) AS delivered_rows, count(*) AS
        count(*) FILTER (WHERE NOT malformed AND NOT listed) AS emitted_count
 FROM outcomes JOIN delivered USING (kafka_partition) GROUP BY kafka_partition"""
 
+AD_HOURLY_CLICK_TREND = "WITH" + _AD_CLICKS + """,
+timely AS (
+  SELECT ad_id, date_trunc('minute', event_time) AS minute
+  FROM clicks JOIN messages USING (kafka_partition, kafka_offset)
+  WHERE event_time >= CAST(ingest_time AT TIME ZONE 'UTC' AS TIMESTAMP) - INTERVAL 6 HOUR
+)
+SELECT minute + to_minutes(ahead) AS window_end, ad_id, count(*) AS click_count
+FROM timely, range(1, 61) t(ahead) GROUP BY 1, 2"""
+
+PROVINCE_TOP_ADS_JOB = "WITH" + _AD_CLICKS + """,
+counts AS (
+  SELECT CAST(event_time AS DATE) AS date, province, ad_id, count(*) AS click_count FROM clicks
+  WHERE user_id NOT IN (SELECT user_id FROM ad_blacklist WHERE user_id IS NOT NULL) GROUP BY 1, 2, 3
+)
+SELECT date, province, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rank,
+       ad_id, click_count
+FROM counts QUALIFY rank <= 3"""
+
 ORACLES = {
+    "ad_hourly_click_trend": AD_HOURLY_CLICK_TREND,
+    "province_top_ads_job": PROVINCE_TOP_ADS_JOB,
     "daily_top_keywords": DAILY_TOP_KEYWORDS,
     "user_retention_job": USER_RETENTION_JOB,
     "city_top_products_job": CITY_TOP_PRODUCTS_JOB,

@@ -19,6 +19,7 @@ PLAN_MODULES = [
     "shoplens.plans.jobs",
     "shoplens.streaming.ad_stream",
     "shoplens.streaming.blacklisting",
+    "shoplens.streaming.trends",
 ]
 
 
