@@ -173,14 +173,20 @@ def overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, i
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longest overlap of each document and item among their alignments."""
     for batch in batches:
         rows = []
         for i in range(batch.num_rows):
-            shift = batch.column("shift")[i].as_py()
-            text = batch.column("doc_words")[i].values.to_numpy()
-            found = overlap(text, batch.column("item_words")[i].values.to_numpy(), shift)
+            text, item = (batch.column(name)[i].values.to_numpy() for name in ("doc_words", "item_words"))
+            found = []
+            for shift in batch.column("shifts")[i].values.to_pylist():
+                if match := overlap(text, item, shift):
+                    start, n_words, n_equal = match
+                    found.append((n_words, n_equal, start + shift, start))
             if found:
-                rows.append((batch.column("doc_id")[i].as_py(), batch.column("item_id")[i].as_py(), found[0] + shift, *found))
+                n_words, n_equal, doc_word, item_word = max(found)
+                ids = (batch.column(name)[i].as_py() for name in ("doc_id", "item_id"))
+                rows.append((*ids, doc_word, item_word, n_words, n_equal))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
@@ -225,11 +231,13 @@ def benchmark_overlaps(
     pair = F.explode(F.arrays_zip("seeds", "places")).alias("at")
     of_docs = suspects.select("doc_id", pair).select("doc_id", F.col("at.seeds").alias("seed"), F.col("at.places").alias("here"))
     of_items = items.select("item_id", pair).select("item_id", F.col("at.seeds").alias("seed"), F.col("at.places").alias("there"))
-    aligned = of_docs.join(of_items, "seed").select("doc_id", "item_id", (F.col("here") - F.col("there")).alias("shift")).distinct()
+    # A document meets an item once, however many alignments they have: at most one for each of their words.
+    shift = F.col("here") - F.col("there")
+    aligned = of_docs.join(of_items, "seed").groupBy("doc_id", "item_id").agg(F.collect_set(shift).alias("shifts"))
     return (
         aligned.join(suspects.select("doc_id", "doc_words"), "doc_id")
         .join(items.select("item_id", "item_words"), "item_id")
-        .select("doc_id", "item_id", "shift", "doc_words", "item_words")
+        .select("doc_id", "item_id", "shifts", "doc_words", "item_words")
         .mapInArrow(_verify, "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_equal long")
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_words", "n_equal", "doc_word", "item_word")).alias("best"))

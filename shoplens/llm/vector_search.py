@@ -35,6 +35,12 @@ def _matrix(column: pa.ChunkedArray, scale: float) -> np.ndarray:
     return np.floor(lists.flatten().to_numpy(zero_copy_only=False).astype(float) * scale).reshape(rows, -1)
 
 
+def _once(rows: pa.Table) -> pa.Table:
+    """Each id once."""
+    _, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+    return rows if len(first) == len(rows) else rows.take(first)
+
+
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact integer products of whole-numbered rows; sums beyond 64 bits
     stop at the largest or smallest value."""
@@ -58,7 +64,9 @@ class BallTree:
         centre = own.mean(axis=0)
         distance = np.sqrt(((own - centre) ** 2).sum(axis=1))
         radius = float(distance.max(initial=0))
-        if len(rows) <= LEAF_ROWS or radius == 0:
+        if radius == 0:  # equal vectors: only the smallest ids can be among the best
+            return centre, radius, rows[np.argsort(self.ids[rows])], ()
+        if len(rows) <= LEAF_ROWS:
             return centre, radius, rows, ()
         one = own[distance.argmax()]
         two = own[((own - one) ** 2).sum(axis=1).argmax()]
@@ -81,6 +89,8 @@ class BallTree:
                 value = [float((queries[who] @ half[0] + norms[who] * half[1]).mean()) for half in halves]
                 stack.extend((halves[i], who) for i in np.argsort(value))  # the better half is taken first
                 continue
+            if radius == 0:
+                rows = rows[: k + 1]  # one of them may be the query itself
             scores = inner_products(queries[who], self.vectors[rows])
             good = (scores >= best.kth[who][:, None]) & (self.ids[rows] != query_ids[who][:, None])
             at, row = np.nonzero(good)
@@ -128,7 +138,8 @@ def top_k(
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id, and
     a query with fewer partners has fewer rows. Null and empty vectors and
     those with a null or non-finite component take no part; vectors of
-    different lengths are never compared. Ids must be unique.
+    different lengths are never compared. Repeated rows count once; rows that
+    share an id must be copies. Other columns are ignored.
     """
     doubles = F.col(vector_col).cast("array<double>")
     sound = F.forall(doubles, lambda x: x.isNotNull() & (F.abs(x * scale) < math.inf))
@@ -143,6 +154,7 @@ def top_k(
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
 
     def own_shard(table: pa.Table) -> pa.Table:
+        table = _once(table)
         ids, matrix = table["vec_id"].to_numpy(), _matrix(table["vector"], scale)
         asks = table["asks"].to_numpy()
         tree = BallTree(ids, matrix)
@@ -165,6 +177,7 @@ def top_k(
     def other_shard(asking: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asking) or not len(held):
             return _table((np.zeros(0, np.int64),) * 3)
+        asking, held = _once(asking), _once(held)
         floor = np.array([-math.inf if x is None else x for x in asking["floor"].to_pylist()])
         tree = BallTree(held["vec_id"].to_numpy(), _matrix(held["vector"], scale))
         return _table(tree.search(asking["vec_id"].to_numpy(), _matrix(asking["vector"], scale), k, floor))

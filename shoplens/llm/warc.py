@@ -38,24 +38,30 @@ _RECORD_TYPE = (
 )
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record_id(name: object) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{name}')}>"
+
+
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member."""
     block = HTTP + (b"" if refers_to is not None else payload)
+    digest = hashlib.sha256(payload).hexdigest()
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>",
+        "WARC-Record-ID": _record_id(f"{url} {digest}" if page_id is None else page_id),
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or ""),
-        "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
+        "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
-        "Page-ID": page_id,
         "Payload-Length": len(payload),
     }
+    if page_id is not None:
+        head["Page-ID"] = page_id
     if refers_to is not None:
         head |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{refers_to}')}>",
+            "WARC-Refers-To": _record_id(refers_to),
             "Refers-To-Page-ID": refers_to,
         }
     lines = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()) + "\r\n"
@@ -123,7 +129,7 @@ def read_records(file: BinaryIO, with_payload: bool = True) -> Iterator[dict]:
         if not revisit and (digest.hexdigest() != stated or size != int(fields["Payload-Length"])):
             raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
         yield {
-            "page_id": int(fields["Page-ID"]),
+            "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
             "url": fields["WARC-Target-URI"],
             "record_type": fields["WARC-Type"],
             "refers_to": int(fields["Refers-To-Page-ID"]) if revisit else None,
@@ -141,20 +147,20 @@ def write_archives(
 
     Of pages with equal content of at least ``REVISIT_BYTES`` bytes, that with
     the smallest id is a response and the others revisit it. Null content
-    counts as empty. Ids must be unique and not null. Without ``folder``, a
-    new one is made in the shared checkpoint folder.
+    counts as empty. Every row gets a record, repeated rows too; pages without
+    an id are always responses. Other columns are ignored. Without ``folder``,
+    a new one is made in the shared checkpoint folder.
     """
     folder = folder or run_folder(pages.sparkSession, "warc")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), html.alias("html"))
-    digests = settle(
-        rows.where(F.octet_length("html") >= REVISIT_BYTES).select("page_id", F.unhex(F.sha2("html", 256)).alias("digest"))
-    )
+    rows = rows.withColumn("digest", F.when(F.octet_length("html") >= REVISIT_BYTES, F.unhex(F.sha2("html", 256))))
+    digests = settle(rows.where("page_id is not null and digest is not null").select("page_id", "digest"))
     firsts = settle(
         digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    revisits = digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = digests.join(firsts, "digest").where("page_id <> refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, place = FileSystem.from_uri(folder)
@@ -171,7 +177,7 @@ def write_archives(
             file.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{path.rpartition('/')[2]}"], "n_records": [n]})
 
-    written = rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    written = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     return settle(written.mapInArrow(run, "path string, n_records long"))
 
 

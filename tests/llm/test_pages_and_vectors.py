@@ -2,6 +2,7 @@
 
 import io
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -85,6 +86,19 @@ def test_archives_round_trip(spark):
     assert found[3].payload_bytes == len(long.encode()) and found[2].payload_bytes == 0
 
 
+def test_every_row_has_one_record(spark):
+    """Repeated rows, ids with two contents, pages without id, and no pages."""
+    one, two = "<p>one</p>" * 20, "<p>two</p>" * 20
+    pages = [(1, one), (1, one), (2, one), (2, one), (2, two), (3, two), (None, one), (None, None)]
+    frame = spark.createDataFrame([(i, "u", h, "other") for i, h in pages], "page_id long, url string, html string, digest string")
+    found = warc.read_archives(warc.write_archives(frame)).collect()
+    kinds = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in found)
+    assert kinds == sorted([
+        (1, 200, "response", 0), (1, 200, "response", 0), (2, 200, "revisit", 1), (2, 200, "revisit", 1),
+        (2, 200, "response", 0), (3, 200, "revisit", 2), (0, 200, "response", 0), (0, 0, "response", 0)])
+    assert warc.read_archives(warc.write_archives(frame.limit(0))).isEmpty()
+
+
 def test_damaged_archives_are_refused():
     good = warc._record(1, "u", b"content" * 99, None, "2024-01-01T00:00:00Z")
     assert [r["page_id"] for r in warc.read_records(io.BytesIO(good * 3))] == [1, 1, 1]
@@ -106,3 +120,23 @@ def test_top_k_equals_brute_force(spark):
         order = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
         expected |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(order)}
     assert {tuple(r) for r in found} == expected
+
+
+def test_repeated_vectors_count_once_and_empty_tables_give_nothing(spark):
+    frame = spark.createDataFrame([(i, [1.0, float(i % 2)], "x") for i in (0, 1, 2, 50) for _ in range(3)], "vec_id long, embedding array<float>, score string")
+    found = vector_search.top_k(frame, F.col("vec_id") % 50 == 0, k=2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(0, 1, 1), (0, 2, 2), (50, 1, 0), (50, 2, 1)]
+    assert vector_search.top_k(frame.limit(0), F.lit(True)).isEmpty()
+
+
+def test_equal_vectors_are_met_by_their_smallest_ids():
+    """All queries against a ball of equal vectors stay within a small memory."""
+    ids = np.random.default_rng(3).permutation(50_000)
+    tree = vector_search.BallTree(ids, np.full((50_000, 8), 3.0))
+    asking = np.arange(4096)
+    tracemalloc.start()
+    query, found, _ = tree.search(asking, np.full((4096, 8), 2.0), 5, np.full(4096, -np.inf))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert found[query == 2].tolist() == [0, 1, 3, 4, 5] and found[query == 900].tolist() == [0, 1, 2, 3, 4]

@@ -140,6 +140,32 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert {r.doc_id for r in left.collect()} == {2, 3, 4}
 
 
+def holds(text, item):
+    """Whether ``item`` leaks into ``text``, by trying every place."""
+    window = min(len(item), decontaminate.WINDOW)
+    replaced = 2 if window == decontaminate.WINDOW else int(window >= decontaminate.SHORTEST)
+    return any(
+        sum(x != y for x, y in zip(text[at : at + window], item[start : start + window])) <= replaced
+        for start in range(len(item) - window + 1)
+        for at in range(len(text) - window + 1)
+    )
+
+
+def test_benchmark_overlaps_equal_brute_force(spark):
+    """Words repeat a lot here, so documents and items align in many ways."""
+    rng = random.Random(11)
+    texts = [rng.choices("ab", [9, 1], k=rng.randint(0, 60)) for _ in range(40)] + [["a"] * 4000]
+    items = [rng.choices("ab", [4, 1], k=n) for n in (1, 3, 9, 10, 11, 12, 13, 14, 20, 30) for _ in range(2)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    docs = table(spark, [" ".join(text) for text in texts])
+    found = decontaminate.benchmark_overlaps(docs.union(docs.limit(9)), benchmark).collect()
+    expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)]
+    assert 100 < len(expected) < len(texts) * len(items)
+    assert sorted((r.doc_id, r.item_id) for r in found) == expected
+    for docs, benchmark in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
+        assert decontaminate.benchmark_overlaps(docs, benchmark).isEmpty()
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     noise = made_up(60, 5)
     items = [[f"w{n}x{i}" for i in range(n)] for n in range(1, 10)]  # 1 to 9 words
