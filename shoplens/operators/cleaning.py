@@ -10,7 +10,7 @@ from shoplens.functions.times import format_padded, parse_action_time
 
 MISSING_ID = -1
 _ID_COLUMNS = ["user_id", "page_id", "click_category_id", "click_product_id", "city_id"]
-_LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
+LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
 
 def has_session(session_id=None):
@@ -34,7 +34,7 @@ def clean_action_columns():
         F.nullif(F.col("search_keyword"), F.lit("")).alias("search_keyword"),
         _missing_to_null("click_category_id"),
         _missing_to_null("click_product_id"),
-        *[parse_id_list(F.col(c)).alias(c) for c in _LIST_COLUMNS],
+        *[parse_id_list(F.col(c)).alias(c) for c in LIST_COLUMNS],
         _missing_to_null("city_id"),
     ]
 

@@ -42,6 +42,36 @@ def session_rollup(actions: DataFrame) -> DataFrame:
     )
 
 
+def extend_rollup(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The sessions of roll-up ``later`` with what ``earlier`` holds of them.
+
+    Both have one row per session and together count every action once.
+    """
+    new, old = later.alias("new"), earlier.alias("old")
+
+    def both(function, name: str):
+        return function(f"new.{name}", f"old.{name}").alias(name)
+
+    def merged(name: str):
+        lists = F.array_union(f"new.{name}", F.coalesce(f"old.{name}", f"new.{name}"))
+        return F.array_sort(lists).alias(name)
+
+    return (
+        new.join(old, F.col("new.session_id") == F.col("old.session_id"), "left")
+        .select(
+            "new.session_id",
+            both(F.least, "user_id"),
+            both(F.least, "start_time"),
+            both(F.greatest, "end_time"),
+            (F.col("new.step_length") + F.coalesce("old.step_length", F.lit(0))).alias("step_length"),
+            merged("search_keywords"),
+            merged("click_category_ids"),
+        )
+        .withColumn("visit_length", whole_seconds_between(F.col("start_time"), F.col("end_time")))
+        .select(*later.columns)
+    )
+
+
 def session_aggregates(actions: DataFrame) -> DataFrame:
     """User, first and last time, visit length and step count per session."""
     rolled = actions.groupBy("session_id").agg(
@@ -74,7 +104,7 @@ def session_clicked_categories(actions: DataFrame) -> DataFrame:
 def session_profiles(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions joined to their user's age, profession, sex and city.
 
-    ``users`` must hold one row per user id (see ``users.unique_users``).
+    ``users`` must hold one row per user id (see ``dimensions.single_version_rows``).
     Sessions of unknown users or without a user are dropped by the inner join.
     """
     user_cols = users.select("user_id", "age", "professional", "sex", "city")

@@ -561,7 +561,40 @@ SELECT date, province, row_number() OVER (PARTITION BY date, province ORDER BY c
        ad_id, click_count
 FROM counts QUALIFY rank <= 3"""
 
+SESSION_PROFILES_INCREMENTAL = "WITH" + _CLEAN_RANGE + "," + _USERS + """,
+touched AS (SELECT DISTINCT date, session_id FROM clean),
+states AS (
+  SELECT t.date, t.session_id, min(user_id) AS user_id, min(action_time) AS start_time, max(action_time) AS end_time,
+         date_diff('second', min(action_time), max(action_time)) AS visit_length, count(*) AS step_length,
+         coalesce(list_sort(list_distinct(list(search_keyword) FILTER (WHERE search_keyword IS NOT NULL))), []) AS search_keywords,
+         coalesce(list_sort(list_distinct(list(click_category_id) FILTER (WHERE click_category_id IS NOT NULL))), []) AS click_category_ids
+  FROM touched t JOIN clean c ON c.session_id = t.session_id AND c.date <= t.date
+  GROUP BY t.date, t.session_id
+)
+SELECT s.*, u.age, u.professional, u.sex, u.city FROM states s JOIN users u ON s.user_id = u.user_id"""
+
+_BAD_ITEM = " OR ".join(
+    f"""coalesce(len(list_filter(
+      list_transform(string_split(regexp_replace(regexp_replace({c}, '^,', ''), ',$', ''), ','), lambda x: trim(x)),
+      lambda x: x <> '' AND NOT regexp_full_match(x, '-?[0-9]+'))) > 0, false)"""
+    for c in ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+)
+
+ACTION_QUALITY_REPORT_JOB = f"""
+WITH timed AS (SELECT *, {_TIME} AS parsed FROM user_visit_action),
+repeats AS (SELECT date, count(*) AS n FROM (SELECT DISTINCT * FROM user_visit_action) GROUP BY date)
+SELECT t.date, count(*) AS row_count, count(*) - any_value(n) AS repeated_rows,
+       count(*) FILTER (WHERE coalesce(session_id, '') = '') AS no_session_rows,
+       count(*) FILTER (WHERE parsed IS NULL) AS bad_time_rows,
+       count(*) FILTER (WHERE strftime(parsed, '%Y-%m-%d') <> t.date) AS other_day_rows,
+       count(*) FILTER (WHERE user_id <> -1 AND user_id NOT IN (SELECT user_id FROM user_info)) AS unknown_user_rows,
+       count(*) FILTER (WHERE click_product_id <> -1 AND click_product_id NOT IN (SELECT product_id FROM product_info)) AS unknown_product_rows,
+       count(*) FILTER (WHERE {_BAD_ITEM}) AS bad_list_rows
+FROM timed t JOIN repeats r ON t.date IS NOT DISTINCT FROM r.date GROUP BY t.date"""
+
 ORACLES = {
+    "action_quality_report_job": ACTION_QUALITY_REPORT_JOB,
+    "session_profiles_incremental": SESSION_PROFILES_INCREMENTAL,
     "ad_hourly_click_trend": AD_HOURLY_CLICK_TREND,
     "province_top_ads_job": PROVINCE_TOP_ADS_JOB,
     "daily_top_keywords": DAILY_TOP_KEYWORDS,

@@ -9,9 +9,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import baskets, trends
+from shoplens.operators import baskets, spelling, trends
 from shoplens.operators.products import loadable_products
+from shoplens.operators.quality_report import action_quality
 from shoplens.plans.base import clean_actions, task_or_default
+from shoplens.runtime import use_utc
 from shoplens.sources import tables
 
 
@@ -46,3 +48,16 @@ def active_users_job(spark: SparkSession, data_dir: str, task=None) -> DataFrame
     t = task_or_default(task)
     actions = clean_actions(spark, data_dir, t.with_dates(t.start_date - dt.timedelta(days=29), t.end_date))
     return trends.active_users(actions, t.start_date, t.end_date)
+
+
+def misspelt_keywords(spark: SparkSession, data_dir: str, task=None) -> DataFrame:
+    """Keywords that are probably misspellings of a far more popular one."""
+    return spelling.misspellings(spelling.keyword_users(clean_actions(spark, data_dir, task_or_default(task))))
+
+
+def action_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored action rows of each load date are repeated, incomplete,
+    misdated or refer to unknown users or products."""
+    use_utc(spark)
+    users, products = tables.scan_users(spark, data_dir), tables.read_products(spark, data_dir)
+    return action_quality(tables.read_actions(spark, data_dir), users, products)

@@ -86,6 +86,21 @@ PROFILE_RECORDS = T.StructType(
     ]
 )
 
+# What a day's run stores of the sessions that the day touched.
+SESSION_STATES = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("session_id", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("start_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType()),
+        T.StructField("visit_length", T.LongType()),
+        T.StructField("step_length", T.LongType()),
+        T.StructField("search_keywords", T.ArrayType(T.StringType())),
+        T.StructField("click_category_ids", T.ArrayType(T.LongType())),
+    ]
+)
+
 SESSION_COLUMNS = [
     "session_id",
     "user_id",

@@ -17,6 +17,7 @@ PLAN_MODULES = [
     "shoplens.plans.pages",
     "shoplens.plans.trends",
     "shoplens.plans.jobs",
+    "shoplens.plans.profile_updates",
     "shoplens.streaming.ad_stream",
     "shoplens.streaming.blacklisting",
     "shoplens.streaming.trends",
