@@ -15,6 +15,8 @@ COUNTS = [
     "row_count", "repeated_rows", "no_session_rows", "bad_time_rows", "other_day_rows",
     "unknown_user_rows", "unknown_product_rows", "bad_list_rows",
 ]
+#: Rows that one task compares with each other, about.
+ROWS_PER_TASK = 250_000
 
 
 def _unknown(actions: DataFrame, column: str, known: DataFrame, key: str, name: str) -> DataFrame:
@@ -30,9 +32,12 @@ def action_quality(raw: DataFrame, users: DataFrame, products: DataFrame) -> Dat
     """Per load date, the number of raw rows and of those with each fault.
 
     A row counts under every fault that it has, each repeat of it too. Equal
-    rows are combined first and judged once.
+    rows are combined first and judged once. As most rows differ, they are dealt
+    to tasks before they are combined; the number of tasks follows from the
+    number of rows, so a task's memory stays the same however many there are.
     """
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("n"))
+    tasks = raw.count() // ROWS_PER_TASK + 1
+    rows = raw.repartition(tasks, *raw.columns).groupBy(*raw.columns).agg(F.count("*").alias("n"))
     padded = format_padded(parse_action_time(F.col("action_time")))
 
     def having(fault: Column, name: str) -> Column:

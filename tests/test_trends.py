@@ -3,6 +3,7 @@ expected rows written out by hand."""
 
 import datetime as dt
 
+from shoplens.operators import quality_report
 from shoplens.plans import trends
 from tests.handmade import action, write_tables
 
@@ -18,6 +19,14 @@ def test_top_keywords_count_users_before_searches(spark):
         (1, "a", 2, 2), (2, "b", 1, 3), (3, "B", 1, 1), (4, "c", 0, 1)]
 
 
+def test_quality_report_deals_rows_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(quality_report, "ROWS_PER_TASK", 3)
+    rows = [action("s", 1, f"{DAY} 01:00:00", page=page) for page in (1, 1, 1, 2, 2, 3, 4)] + [action("", 1, "bad time", date=NEXT)] * 2
+    found = trends.action_quality_report_job(spark, write_tables(spark, user_visit_action=rows, user_info=[], product_info=[]))
+    assert "4), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.date, r.row_count, r.repeated_rows, r.no_session_rows) for r in found.collect()) == [(DAY, 7, 3, 0), (NEXT, 2, 1, 2)]
+
+
 def test_retention_follows_each_cohort(spark):
     rows = [action("s", user, f"{day} 01:00:00", date=day) for user, day in [
         (1, DAY), (1, DAY), (2, DAY), (1, NEXT), (3, NEXT), (-1, NEXT)]]
