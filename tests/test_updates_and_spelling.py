@@ -42,6 +42,19 @@ def test_days_add_up_and_count_once(spark):
         profile_updates.add_day(spark, clean_actions(spark, folder, task.with_dates(day, day)), day, f"{base}/profiles")
 
 
+def test_earlier_states_are_sifted_without_a_shuffle(spark):
+    """All sessions of the day are found, with few others; only the day's bits move."""
+    states = spark.range(20_000).selectExpr("concat('s', id) AS session_id")
+    actions = spark.range(500).selectExpr("concat('s', id * 37) AS session_id")
+    found = profile_updates.likely_touched(states, actions)
+    sessions = {r.session_id for r in found.collect()}
+    assert {f"s{n * 37}" for n in range(500)} <= sessions
+    assert len(sessions) < 500 + 20_000 / 16
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(session_id" not in plan
+    assert profile_updates.likely_touched(states, actions.where("false")).count() == 0
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
