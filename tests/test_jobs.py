@@ -4,12 +4,13 @@ append and replace behaviour of result tables."""
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoplens.params import TaskError
 from shoplens.plans import jobs
 from shoplens.sources.catalog import append_catalog_table
 from shoplens.sources.relational import ParquetTable, append_new_ids, overwrite_table, read_table
-from shoplens.sources.versions import complete_versions, read_latest
+from shoplens.sources.versions import complete_versions, read_latest, write_version
 from tests.handmade import EXAMPLE_ACTIONS, EXAMPLE_TASK, EXAMPLE_USERS, action, user, write_tables
 
 
@@ -80,6 +81,18 @@ def test_load_actions_is_idempotent_and_quarantines(spark):
     assert [(str(r.date), r.rows) for r in mismatched] == [("2020-01-14", 1)]
 
 
+def test_partitions_are_written_side_by_side(spark, monkeypatch):
+    """Rows go to the files of their partitions as they come, not sorted first."""
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *args: (seen.append(int(spark.conf.get(name))), save(*args)))
+    before, base = spark.conf.get(name), tempfile.mkdtemp(prefix="partitions-")
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id", "id % 100 AS part")
+    path = write_version(rows, base, partition_by=["part"])
+    assert seen[0] > 1 and spark.conf.get(name) == before
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(n, n % 100) for n in range(1000)]
+
+
 def test_load_users_quarantines_conflicts(spark):
     folder = write_tables(spark, user_info=[user(1, 20), user(1, 20), user(2, 30), user(2, 31, city="Lodar")])
     out = tempfile.mkdtemp(prefix="load-users-")
