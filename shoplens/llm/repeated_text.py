@@ -14,8 +14,11 @@ smallest hash. Equal strings have equal anchors, at the same place.
 3. Stretches that differ but share an anchor, as at the edges of a copied
    passage, are fetched from their texts. Their suffixes are sorted, so that
    equal strings become neighbours, and all but the first of them go.
-4. An anchor with very many different stretches is dealt to several tasks. What
-   these leave is dealt again by its full content and sorted once more.
+4. An anchor with very many different stretches is too much for one task. These
+   are cut into a few pieces, each of strings with the anchor at about the same
+   place. All strings of a piece share more bytes than the anchor, and these
+   take its part: steps 1 and 2 settle most pieces, and what is still too much
+   is cut again.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ BLOCK_BYTES = 1 << 20
 STRETCHES = 10_000
 #: A place packs a mark of the text, the start of a stretch and its number of strings.
 MARK_BITS, START_BITS, COUNT_BITS = 16, 35, 12
+#: Stretches in this order have those with one anchor, and equal ones, side by side.
+KEY = ["anchor", "whole", "doc", "place"]
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _RADIX = 0x9E3779B97F4A7C15
@@ -116,49 +121,95 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             text = np.searchsorted(bounds, starts, side="right") - 1
             place = marks[text] + ((starts - bounds[text]) << COUNT_BITS) + counts
             columns = [anchors.view(np.int64), whole.view(np.int64), docs[text], place]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "whole", "doc", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], KEY)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through sorted stretches; return later copies, and first ones that may have rivals.
 
-    Copies have no ``anchor``. The range of a task may begin or end between
-    neighbours, so the stretches at its edges count as first ones with rivals.
+    Copies keep only ``doc`` and ``place``. The range of a task may begin or end
+    between neighbours, so the stretches at its edges count as first ones with
+    rivals.
     """
-    before = np.zeros((4, 0), np.int64)  # the first stretch of the last kind
+    before = None  # the first stretch of the last kind
     told, edge = False, None  # whether it was returned, and the first anchor
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.stack([batch.column(k).to_numpy() for k in range(4)])
+        batch = batch if before is None else pa.concat_batches([before, batch])
+        rows = np.stack([batch.column(name).to_numpy() for name in KEY])
         edge = rows[0, 0] if edge is None else edge
-        rows = np.concatenate([before, rows], axis=1)
         new = np.ones(rows.shape[1], bool)
         new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
         first = np.flatnonzero(new)
         kind = np.cumsum(new) - 1
-        copy = (rows[2:] != rows[2:, first[kind]]).any(axis=0)
+        copy = np.flatnonzero((rows[2:] != rows[2:, first[kind]]).any(axis=0))
         anchors = rows[0, first]
         rivals = anchors == edge
         rivals[1:] |= anchors[1:] == anchors[:-1]
         rivals[:-1] |= anchors[1:] == anchors[:-1]
         rivals[0], told = rivals[0] and not told, bool(rivals[-1]) or told and len(first) == 1
-        before = rows[:, first[-1:]]
-        out = np.concatenate([rows[:, copy], rows[:, first[rivals]]], axis=1)
-        lone = np.arange(out.shape[1]) < copy.sum()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out[0], mask=lone), pa.array(out[1], mask=lone), pa.array(out[2]), pa.array(out[3])],
-            ["anchor", "whole", "doc", "place"],
-        )
-    if before.shape[1] and not told:
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in before], ["anchor", "whole", "doc", "place"])
+        before = batch.slice(first[-1], 1)
+        out = np.concatenate([copy, first[rivals]])
+        full = pa.array(out, mask=np.arange(len(out)) < len(copy))
+        names = batch.schema.names
+        columns = [batch.column(name).take(pa.array(out) if name in ("doc", "place") else full) for name in names]
+        yield pa.RecordBatch.from_arrays(columns, names)
+    if before is not None and not told:
+        yield pa.RecordBatch.from_arrays(before.columns, before.schema.names)
 
 
-def _sorted_out(stretches: pa.Table, length: int) -> pa.Table:
-    """Sort all strings of some stretches; mark repeats and cut out strings that others must still see.
+def _meet(stretches: DataFrame) -> DataFrame:
+    """Later copies of stretches, without ``anchor``, and first ones that may have rivals."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in stretches.dtypes)
+    return settle(stretches.repartitionByRange(*KEY).sortWithinPartitions(*KEY).mapInArrow(_neighbours, schema))
+
+
+def _crowds(first: DataFrame, per_task: int) -> DataFrame:
+    """Anchors with more than ``per_task`` different stretches; there are few of them."""
+    return settle(first.groupBy("anchor").count().where(F.col("count") > per_task).select("anchor", F.lit(True).alias("crowded")))
 
-    ``text`` is null for marked rows and holds the string for the others.
+
+def _reaches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Add ``reach``, the number of bytes that a stretch has before its anchor."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        data, bounds = _bytes_of(batch.column("text"))
+        hashes = _hashes(data, max(length // 3, 1)).view(np.int64)
+        row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[: len(hashes)]
+        found = np.flatnonzero(hashes == batch.column("anchor").to_numpy()[row])
+        _, first = np.unique(row[found], return_index=True)
+        yield batch.append_column("reach", pa.array(found[first] - bounds[:-1]))
+
+
+def _pieces(stretches: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut stretches so that ``reach`` differs by less than ``width`` among the strings of a piece.
+
+    Equal strings have equal reaches, so they come into pieces of one number.
+    The new ``anchor`` stands for this number and the bytes that all strings of
+    the piece share.
     """
+    reach, low = F.col("reach"), F.col("part") * width
+    least = reach - _count(F.col("place")) + 1
+    parts = F.sequence(F.floor(least / width), F.floor(reach / width))
+    longest = F.least(reach, low + width - 1)
+    skipped, count = reach - longest, longest - F.greatest(least, low) + 1
+    return (
+        stretches.withColumn("part", F.explode(parts))
+        .select(
+            F.xxhash64("part", F.substr("text", (reach - low + 1).cast("int"), F.lit(length - width + 1))).alias("anchor"),
+            "doc",
+            (F.col("place") - _count(F.col("place")) + skipped * (1 << COUNT_BITS) + count).alias("place"),
+            longest.alias("reach"),
+            F.substr("text", (skipped + 1).cast("int"), (count + length - 1).cast("int")).alias("text"),
+        )
+        .select("anchor", F.xxhash64("text").alias("whole"), "doc", "place", "reach", "text")
+    )
+
+
+def _sorted_out(stretches: pa.Table, length: int) -> pa.Table:
+    """Sort all strings of some stretches; return those that stood earlier, in runs."""
     stretches = stretches.sort_by([("doc", "ascending"), ("place", "ascending")])
     docs, places = stretches.column("doc").to_numpy(), stretches.column("place").to_numpy()
     new = np.ones(len(docs), bool)  # rows that repeat a text bring its stretches again
@@ -168,37 +219,26 @@ def _sorted_out(stretches: pa.Table, length: int) -> pa.Table:
     counts = np.diff(bounds) - length + 1
     row = np.repeat(np.arange(len(counts)), counts)
     shift = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    data, starts = data.tobytes(), bounds[row] + shift
-    order, same = sort_suffixes(data, starts, length)
+    order, same = sort_suffixes(data.tobytes(), bounds[row] + shift, length)
     repeated = np.zeros(len(row), bool)
     repeated[order[same]] = True
 
-    single = (places[row] >> COUNT_BITS << COUNT_BITS) + (shift << COUNT_BITS) + 1
     begins = repeated.copy()
     begins[1:] &= ~(repeated[:-1] & (row[1:] == row[:-1]))
     first = np.flatnonzero(begins)
     of_run = np.cumsum(begins)[repeated] - 1
-    marked = single[first] + np.bincount(of_run, minlength=len(first)) - 1
-    shared = stretches.column("shared").to_numpy(zero_copy_only=False)
-    left = np.flatnonzero(~repeated & shared[row])
-    texts = [None] * len(first) + [data[at : at + length] for at in starts[left].tolist()]
-    return pa.table(
-        {
-            "doc": np.concatenate([docs[row[first]], docs[row[left]]]),
-            "place": np.concatenate([marked, single[left]]),
-            "text": pa.array(texts, pa.binary()),
-        }
-    )
+    starts = (places[row[first]] >> COUNT_BITS) + shift[first]
+    return pa.table({"doc": docs[row[first]], "place": (starts << COUNT_BITS) + np.bincount(of_run, minlength=len(first))})
 
 
-def _sort(stretches: DataFrame, length: int, per_task: int, *key: str) -> DataFrame:
-    """Sort the strings of stretches with equal ``key`` together, many keys in each task."""
+def _sort(stretches: DataFrame, length: int, per_task: int) -> DataFrame:
+    """Sort the strings of stretches with one anchor together, many anchors in each task."""
     buckets = max(stretches.count() // per_task, 1)
     return (
-        stretches.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
-        .select("bucket", "doc", "place", "text", "shared")
+        stretches.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
+        .select("bucket", "doc", "place", "text")
         .groupBy("bucket")
-        .applyInArrow(lambda table: _sorted_out(table, length), "doc long, place long, text binary")
+        .applyInArrow(lambda table: _sorted_out(table, length), "doc long, place long")
     )
 
 
@@ -274,41 +314,49 @@ def remove_repeats(
         F.pmod(F.xxhash64("text"), F.lit(1 << MARK_BITS)).cast("int").alias("mark"),
         "text",
     )
-    key = ["anchor", "whole", "doc", "place"]
-    schema = "anchor long, whole long, doc long, place long"
-    found = settle(
-        texts.select("doc", "mark", "text")
-        .mapInArrow(lambda batches: _stretches(batches, length), schema)
-        .repartitionByRange(*key)
-        .sortWithinPartitions(*key)
-        .mapInArrow(_neighbours, schema)
+    found = _meet(
+        texts.select("doc", "mark", "text").mapInArrow(
+            lambda batches: _stretches(batches, length), "anchor long, whole long, doc long, place long"
+        )
     )
-    copies = found.where("anchor is null").select("doc", "place")
+    repeats = found.where("anchor is null").select("doc", "place")
     first = found.where("anchor is not null")
-    rivals = first.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    crowds = _crowds(first, per_task)
     wanted = (
-        first.join(rivals, "anchor")
+        first.join(F.broadcast(crowds), "anchor", "left")
         .groupBy("doc", _mark(F.col("place")).alias("mark"))
-        .agg(F.collect_list(F.struct("anchor", "whole", "rivals", "place")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "place", "crowded")).alias("wanted"))
     )
-    share = F.when(F.col("w.rivals") > per_task, F.pmod("w.whole", F.ceil(F.col("w.rivals") / per_task))).otherwise(0)
     fetched = settle(
         texts.join(wanted, ["doc", "mark"])
         .select("doc", "text", F.explode("wanted").alias("w"))
         .select(
-            "doc",
             "w.anchor",
+            "doc",
             "w.place",
-            share.alias("share"),
-            (F.col("w.rivals") > per_task).alias("shared"),
+            "w.crowded",
             F.substr("text", _start(F.col("w.place")) + 1, _count(F.col("w.place")) + length - 1).alias("text"),
         )
     )
-    once = settle(_sort(fetched, length, per_task, "anchor", "share"))
-    left = once.where("text is not null").withColumn("shared", F.lit(False))
-    twice = _sort(left, length, per_task * 30, "text")
-
-    repeats = copies.union(once.where("text is null").select("doc", "place")).union(twice.select("doc", "place"))
+    columns = ["anchor", "doc", "place", "text"]
+    few = fetched.where("crowded is null").select(columns)
+    many = fetched.where("crowded").select(columns)
+    many = many.mapInArrow(
+        lambda batches: _reaches(batches, length), "anchor long, doc long, place long, text binary, reach long"
+    )
+    width = length - max(length // 3, 1) + 1
+    while width > 1 and not crowds.isEmpty():
+        width = max(width // 4, 1)
+        found = _meet(_pieces(many, length, width))
+        repeats = repeats.union(found.where("anchor is null").select("doc", "place"))
+        first = found.where("anchor is not null")
+        crowds = _crowds(first, per_task)
+        few = few.union(first.join(F.broadcast(crowds), "anchor", "left_anti").select(columns))
+        many = first.join(F.broadcast(crowds), "anchor", "left_semi")
+    if not crowds.isEmpty():  # equal strings by now, one from each task that met them
+        few = few.union(many.select(columns))
+
+    repeats = repeats.union(_sort(few, length, per_task))
     of_text = repeats.groupBy("doc", _mark(F.col("place")).alias("mark")).agg(F.collect_list("place").alias("places"))
     return (
         texts.join(of_text, ["doc", "mark"], "left")

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from shoplens.llm import repeated_text, tables
 from shoplens.llm.repeated_text import remove_repeats
 from shoplens.llm.suffixes import sort_suffixes
 
@@ -78,3 +79,18 @@ def test_repeated_ids_and_empty_tables(spark):
     found = sorted((r.doc_id or 99, r.n_bytes, len(r.kept)) for r in remove_repeats(frame).collect())
     assert found == [(1, 0, 0), (1, 120, 120), (1, 120, 120), (2, 110, 0), (99, 1, 1), (99, 120, 0)]
     assert remove_repeats(frame.limit(0)).collect() == []
+
+
+def test_one_line_in_many_texts_stores_few_rows(spark, monkeypatch):
+    stored = []
+
+    def settle(frame):
+        stored.append(tables.settle(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(repeated_text, "settle", settle)
+    rng = random.Random(9)
+    line = "".join(rng.choices("abcdefghij ", k=90))
+    texts = {k: "".join(rng.choices("abcdefghij ", k=60)) + line + "".join(rng.choices("abcdefghij ", k=60)) for k in range(400)}
+    check(spark, texts, per_task=40)
+    assert max(frame.count() for frame in stored) < 12 * len(texts)  # each text has about 80 strings with a part of the line
