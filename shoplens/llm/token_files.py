@@ -34,6 +34,8 @@ INDEX_ROWS, STRIPE_BYTES = 1000, 64 << 20
 
 #: Bytes of text whose distinct words are encoded together.
 BLOCK_BYTES = 4 << 20
+#: Parts of words with punctuation that a worker remembers.
+PART_ENTRIES = 50_000
 #: A match of the tokenizer always ends between such a letter and punctuation.
 #: Other letters may turn into a letter and a mark, which joins what follows.
 CUT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
@@ -41,10 +43,9 @@ CUT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-/:-@\[-`{-~])")
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
-@lru_cache(maxsize=1)  # the tasks of a Python worker share what it remembers
 def word_encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a word (no white space) to its packed ids that
-    remembers words and their parts.
+    remembers parts of words.
 
     The tokenizer must lower-case texts and split them at punctuation. Words
     of plain letters need nothing else and go straight to its model.
@@ -63,7 +64,7 @@ def word_encoder(definition: str) -> Callable[[str], bytes]:
             ids = tokenizer.encode(part, add_special_tokens=False).ids
         return pack(f"<{len(ids)}i", *ids)
 
-    parts = Memo(encode_part, MEMO_ENTRIES // 4)
+    parts = Memo(encode_part, PART_ENTRIES)
 
     def encode(word: str) -> bytes:
         if "<|" in word:  # may hold a special token
@@ -74,7 +75,47 @@ def word_encoder(definition: str) -> Callable[[str], bytes]:
         found = CUT.split(word)
         return parts[word] if len(found) == 1 else b"".join([parts[p.lower() if p.isascii() else p] for p in found])
 
-    return Memo(encode).__getitem__
+    return encode
+
+
+class WordIds:
+    """The ids of words, remembered from one block of text to the next.
+
+    Words and ids lie in flat Arrow arrays, which take a fraction of the
+    memory of a dict. Beyond ``entries`` words, those not seen for longest go.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], entries: int = MEMO_ENTRIES):
+        self.encode, self.entries, self.blocks = encode, entries, 0
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        self.seen = np.zeros(0, np.int64)  # the last block that had the word
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``, which are distinct."""
+        found = pc.index_in(self.words, value_set=words)
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(known)
+        new = places < 0
+        places[new] = len(self.words) + np.arange(new.sum())
+        fresh = words.filter(pa.array(new))
+        packed = [*map(self.encode, fresh.to_pylist())]
+        stops = np.cumsum([0, *map(len, packed)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+        self.blocks += 1
+        self.words, self.ids = pa.concat_arrays([self.words, fresh]), pa.concat_arrays([self.ids, lists])
+        self.seen = np.concatenate([np.where(known, self.blocks, self.seen), np.full(len(fresh), self.blocks)])
+        result = self.ids.take(pa.array(places))
+        if len(self.words) > self.entries:
+            keep = self.seen > min(np.median(self.seen), self.blocks - 1)
+            self.words, self.ids, self.seen = self.words.filter(pa.array(keep)), self.ids.filter(pa.array(keep)), self.seen[keep]
+        return result
+
+
+@lru_cache(maxsize=1)  # the tasks of a Python worker share what it remembers
+def word_ids(definition: str) -> WordIds:
+    return WordIds(word_encoder(definition))
 
 
 def write_tokens(
@@ -91,29 +132,25 @@ def write_tokens(
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(definition)
+        known = word_ids(definition)
+        end = pa.array([[end_id]], pa.list_(pa.int32()))
         before = 0
         for batch in batches:
             for block in text_blocks(batch, "text", BLOCK_BYTES):
                 words = pc.ascii_split_whitespace(block.column("text").cast(pa.large_string()).fill_null(""))
-                bounds = words.offsets.to_numpy()
+                bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
                 distinct = words.flatten().dictionary_encode()
-                ids = [*map(encode, distinct.dictionary.to_numpy(zero_copy_only=False)), pack("<i", end_id)]
                 # The end id stands behind the words of each text.
-                codes = np.insert(distinct.indices.to_numpy(), bounds[1:] - bounds[0], len(ids) - 1)
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                firsts = np.cumsum(sizes) - sizes
-                took = sizes[codes]
-                stops = np.cumsum(took)
-                places = np.repeat(firsts[codes] - stops + took, took) + np.arange(stops[-1])
-                last = bounds[1:] - bounds[0] + np.arange(len(bounds) - 1)
-                offsets = np.concatenate([[0], stops[last]])
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")[places]))
+                codes = np.insert(distinct.indices.to_numpy(), bounds[1:], len(distinct.dictionary))
+                ids = pa.concat_arrays([known.look_up(distinct.dictionary), end]).take(pa.array(codes))
+                offsets = ids.offsets.to_numpy()[bounds + np.arange(len(bounds))].astype(np.int64)
                 n = np.diff(offsets)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.values)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(before + offsets[:-1]), pa.array(n), lists], ["doc_id", "offset", "n_tokens", "ids"]
                 )
                 before += int(offsets[-1])
+            pa.default_memory_pool().release_unused()  # else idle workers keep it
 
     (
         docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -6,8 +6,10 @@ import itertools
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,30 @@ def test_tokens_equal_the_libraries(spark, tmp_path):
     assert start
 
 
+def test_remembered_words_stay_right_and_take_little_memory():
+    def encode(word):
+        return struct.pack(f"<{len(word)}i", *map(ord, word))
+
+    rng, words = random.Random(8), sorted({*made_up(400, 7), "", "é"})
+    known = token_files.WordIds(encode, entries=150)
+    for size in [0, 100, 100, 0, *rng.choices(range(120), k=40), 200, 10]:
+        block = rng.sample(words, size)
+        assert known.look_up(pa.array(block, pa.large_string())).to_pylist() == [[*map(ord, word)] for word in block]
+        assert len(known.words) <= max(150, size)
+    assert known.look_up(pa.array(block, pa.large_string())).to_pylist() == [[*map(ord, word)] for word in block]
+
+    n = 100_000
+    block = pa.array([f"{i:08}" for i in range(n)], pa.large_string())
+    tracemalloc.start()
+    arrow = pa.total_allocated_bytes()
+    known = token_files.WordIds(lambda word: encode(word[:4]))
+    known.look_up(block)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert len(known.words) == n
+    assert held < 80 * n  # a dict of strings takes more than 150 bytes a word
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base, rng = made_up(60, 1), random.Random(2)
     texts = [None, "", "one", "One", "one two"]
